@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moneyvote.plans import linkage, model
+from moneyvote.plans.pipeline import ElectionPipeline
+from moneyvote.sources.storage import new_run_dir
 
 
 def money_win_model(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """Logistic model of winning from the share of race money, with predictions."""
+    pipe = ElectionPipeline.from_tables(spark, root)
+    folder = new_run_dir(spark, "money_win_model")
+    pipe.with_saved_money(f"{folder}/stages")
+    combined = pipe.save_stage("combined_reports", pipe.combined(), folder)
+    return model.money_win_model(combined, pipe.finances)
 
 
 def fuzzy_candidate_linkage(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """Tolerant matches of funded candidates to results, flagging rows exact keys miss."""
+    pipe = ElectionPipeline.from_tables(spark, root)
+    exact = (pipe.match_house.select(F.lit("H").alias("cand_office"), "cand_id", "cand_election_yr")
+             .unionByName(pipe.match_senate.select(F.lit("S").alias("cand_office"), "cand_id",
+                                                   "cand_election_yr"))
+             .unionByName(pipe.match_president.select(F.lit("P").alias("cand_office"), "cand_id",
+                                                      "cand_election_yr")))
+    funded = pipe.current.join(pipe.finances.select("cand_id", "cand_election_yr").distinct(),
+                               ["cand_id", "cand_election_yr"], "left_semi")
+    return linkage.fuzzy_linkage(funded, pipe.house_clean, pipe.senate_clean, pipe.president_clean, exact)
