@@ -131,16 +131,38 @@ def repeated_contribution_records(contributions: DataFrame) -> DataFrame:
                       extra.alias("extra_amt"))
 
 
-def approx_distinct_contributors(contributions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct contributors per committee and cycle (HyperLogLog++).
+def contributor_key(name: str = "name", zip_code: str = "zip_code") -> Column:
+    """64-bit hash of a contributor: upper-cased trimmed name and 5-digit zip prefix.
 
-    A contributor is (upper-cased trimmed name, first five characters of the
-    zip code); rows without a name are ignored. The sketch is a fixed-size
-    partial aggregate, so even the hottest committee costs one small buffer
-    per map task; ``rsd`` 0.01 keeps estimates well inside a 5% error.
+    A NULL zip code is one value of its own (the hash skips it, which differs
+    from the hash of any present zip code).
     """
-    who = F.struct(F.upper(F.trim(F.col("name"))).alias("n"),
-                   F.substring(F.col("zip_code"), 1, 5).alias("z"))
-    return (contributions.where(F.col("name").isNotNull())
-            .groupBy(*COMMITTEE_KEY)
-            .agg(F.approx_count_distinct(who, rsd).cast("double").alias("n_contributors")))
+    return F.xxhash64(F.upper(F.trim(F.col(name))), F.substring(F.col(zip_code), 1, 5))
+
+
+def approx_distinct_contributors(contributions: DataFrame, method: str = "hash",
+                                 rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct contributors per committee and cycle; rows without a name ignored.
+
+    ``method="hash"`` (default) counts distinct 64-bit contributor hashes in two
+    aggregation steps: first per (committee, cycle, contributor hash), which
+    removes repeats inside each map task and spreads even the hottest committee
+    over all reducers because the contributor is part of the shuffle key; then
+    a count per committee and cycle. Hash collisions are the only error (about
+    n^2 / 2^65 for n contributors), so small committees are counted exactly.
+
+    ``method="sketch"`` uses HyperLogLog++ with relative error ``rsd``: one fixed
+    buffer per group and task, which suits few large groups; with many small
+    groups its buffers cost more than the hashes, and register collisions can
+    put a count of a few dozen off by more than 5%.
+    """
+    named = contributions.where(F.col("name").isNotNull())
+    if method == "sketch":
+        who = F.struct(F.upper(F.trim(F.col("name"))).alias("n"),
+                       F.substring(F.col("zip_code"), 1, 5).alias("z"))
+        return (named.groupBy(*COMMITTEE_KEY)
+                .agg(F.approx_count_distinct(who, rsd).cast("double").alias("n_contributors")))
+    if method != "hash":
+        raise ValueError(f"unknown method {method!r}")
+    pairs = named.select(*COMMITTEE_KEY, contributor_key().alias("who")).distinct()
+    return pairs.groupBy(*COMMITTEE_KEY).agg(F.count(F.lit(1)).cast("double").alias("n_contributors"))
