@@ -10,16 +10,22 @@ Each operator is written as *aggregate, then join back on the group key*:
   and otherwise runs a sort-merge join whose skewed partitions it splits.
 
 An equi-join never matches a NULL key, which is exactly the rule these operators
-need: a row with any NULL key part never counts as a group member. A window
-function would instead group NULLs together and sort each whole group inside one
-task, which is why windows are not used here.
+need: a row with any NULL key part never counts as a group member.
+
+``strategy="window"`` computes the same result with a window over the key
+instead: one scan and one shuffle, but every group is sorted whole inside one
+task. That is the cheaper plan for bounded tables (the candidate registry,
+election results, per-candidate finances), whose groups are races or natural
+keys of a few rows; it is the wrong plan for a table that grows with volume,
+where one key may hold a large share of all rows. Windows group NULL keys
+together, so the window forms carry an explicit non-NULL guard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moneyvote.functions.values import all_not_null
@@ -28,20 +34,35 @@ _AGG = "__group_agg"
 _FLAG = "__group_flag"
 
 
+AGGREGATE = "aggregate"
+WINDOW = "window"
+
+
 def _key_cols(keys: Sequence[str]) -> list[str]:
     if not keys:
         raise ValueError("a group key needs at least one column")
     return list(keys)
 
 
-def flag_group_max(df: DataFrame, keys: Sequence[str], value: str | Column, out: str) -> DataFrame:
+def _check(strategy: str) -> None:
+    if strategy not in (AGGREGATE, WINDOW):
+        raise ValueError(f"unknown strategy {strategy!r}")
+
+
+def flag_group_max(df: DataFrame, keys: Sequence[str], value: str | Column, out: str,
+                   strategy: str = AGGREGATE) -> DataFrame:
     """Add ``out`` = 1 on every row whose value equals its group's maximum, else 0.
 
     All rows are kept. Ties all get 1. A NULL value, or a NULL key part, gives 0.
     """
     keys = _key_cols(keys)
+    _check(strategy)
     value_col = F.col(value) if isinstance(value, str) else value
     tagged = df.withColumn(_AGG, value_col)
+    if strategy == WINDOW:
+        top = F.max(_AGG).over(Window.partitionBy(*keys))
+        flag = F.when(all_not_null(keys) & F.col(_AGG).isNotNull() & (F.col(_AGG) == top), 1).otherwise(0)
+        return tagged.select(*df.columns, flag.cast("int").alias(out))
     maxima = (tagged.where(all_not_null(keys)).groupBy(*keys)
               .agg(F.max(_AGG).alias(f"{_AGG}_max")))
     joined = tagged.join(maxima, on=keys, how="left")
@@ -63,12 +84,17 @@ def singleton_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("count") == 1).drop("count"))
 
 
-def keep_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_unique_keys(df: DataFrame, keys: Sequence[str], strategy: str = AGGREGATE) -> DataFrame:
     """Keep the rows whose key occurs exactly once; repeated keys are dropped whole.
 
     This is not ``dropDuplicates``: no member of a repeated key survives. A row
     with a NULL key part is dropped too.
     """
+    _check(strategy)
+    if strategy == WINDOW:
+        keys = _key_cols(keys)
+        n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        return df.where(all_not_null(keys)).withColumn(_AGG, n).where(F.col(_AGG) == 1).drop(_AGG)
     return df.join(singleton_keys(df, keys), on=list(keys), how="left_semi").select(*df.columns)
 
 
@@ -104,13 +130,20 @@ def ambiguous_keys(df: DataFrame, keys: Sequence[str], id_col: str,
             .where(F.col(out) > 1))
 
 
-def keep_unambiguous(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+def keep_unambiguous(df: DataFrame, keys: Sequence[str], id_col: str,
+                     strategy: str = AGGREGATE) -> DataFrame:
     """Keep rows whose key (all parts non-NULL) carries exactly one distinct id.
 
     ``min(id) == max(id)`` over the non-NULL ids is the same test as one distinct
     id, and aggregates in a single shuffle where a distinct count needs two.
     """
     keys = _key_cols(keys)
+    _check(strategy)
+    if strategy == WINDOW:
+        w = Window.partitionBy(*keys)
+        rows = df.where(all_not_null(keys) & F.col(id_col).isNotNull())
+        return (rows.withColumn(_FLAG, F.min(id_col).over(w) == F.max(id_col).over(w))
+                .where(F.col(_FLAG)).drop(_FLAG))
     one_id = (df.where(all_not_null(keys) & F.col(id_col).isNotNull()).groupBy(*keys)
               .agg((F.min(id_col) == F.max(id_col)).alias(_FLAG))
               .where(F.col(_FLAG)).drop(_FLAG))
@@ -118,12 +151,17 @@ def keep_unambiguous(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFra
             .select(*df.columns))
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def keep_latest(df: DataFrame, keys: Sequence[str], version: str, strategy: str = AGGREGATE) -> DataFrame:
     """Keep every row at the greatest ``version`` of its key; ties all stay.
 
     Rows with a NULL key part or version are dropped.
     """
     keys = _key_cols(keys)
+    _check(strategy)
+    if strategy == WINDOW:
+        rows = df.where(all_not_null(keys) & F.col(version).isNotNull())
+        newest = F.max(version).over(Window.partitionBy(*keys))
+        return rows.withColumn(_AGG, newest).where(F.col(version) == F.col(_AGG)).drop(_AGG)
     newest = group_max(df.where(F.col(version).isNotNull()), keys, version, _AGG)
     return (df.join(newest, on=keys, how="inner")
             .where(F.col(version) == F.col(_AGG))

@@ -1,6 +1,8 @@
 """Cleaning the candidate registry for linkage.
 
-The registry has one snapshot per candidate and filing cycle. The same person
+The registry is a bounded reference table (one snapshot per candidate and
+filing cycle; it does not grow with contribution volume), so its group tests
+run as window functions: one scan, one shuffle per key. The same person
 can appear under two ids in one cycle, and a candidate's rows repeat or differ
 between cycles. The clean registry keeps only rows whose natural key names one
 id, then the newest cycle per candidate and election. The order matters:
@@ -65,7 +67,7 @@ def unambiguous_candidates(candidates: DataFrame,
                            blocked: Sequence[str] = DEFAULT_BLOCKED_IDS) -> DataFrame:
     """Rows whose natural key identifies exactly one id, exact repeats removed."""
     keyed = keyed_candidates(candidates, blocked)
-    return groups.distinct_rows(groups.keep_unambiguous(keyed, NATURAL_KEY, "cand_id"))
+    return groups.distinct_rows(groups.keep_unambiguous(keyed, NATURAL_KEY, "cand_id", groups.WINDOW))
 
 
 def latest_file_year(unambiguous: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def latest_file_year(unambiguous: DataFrame) -> DataFrame:
 
 def latest_candidates(unambiguous: DataFrame) -> DataFrame:
     """Every row of the newest filing cycle per candidate and election; ties stay."""
-    return groups.keep_latest(unambiguous, SNAPSHOT_KEY, "file_yr")
+    return groups.keep_latest(unambiguous, SNAPSHOT_KEY, "file_yr", groups.WINDOW)
 
 
 def add_match_columns(df: DataFrame) -> DataFrame:

@@ -85,8 +85,12 @@ def race_max_amount(finances: DataFrame) -> DataFrame:
 
 
 def top_fundraisers(finances: DataFrame) -> DataFrame:
-    """Finances plus ``is_max``: 1 for the race's largest total, ties included."""
-    return groups.flag_group_max(finances, MONEY_RACE, "amt", "is_max")
+    """Finances plus ``is_max``: 1 for the race's largest total, ties included.
+
+    Finances hold one row per clean registry row, so races are small groups and
+    a window over the race is the cheaper plan.
+    """
+    return groups.flag_group_max(finances, MONEY_RACE, "amt", "is_max", groups.WINDOW)
 
 
 def shared_committees(links: DataFrame, totals: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ party winner. Presidential results are summed nationally per name, party line
 and spelling, and the popular-vote leader is then corrected by a fixed override
 and veto.
 
-Repeated natural keys are dropped whole (every member, even the winner) so the
+Result tables are bounded (one row per ballot line; a race holds a handful of
+lines), so the group tests over races and natural keys run as window
+functions. Repeated natural keys are dropped whole (every member, even the winner) so the
 later name-based join matches one to one. Upper-casing comes after that rule.
 """
 
@@ -79,7 +81,7 @@ def race_max_votes(results: DataFrame, spec: OfficeSpec) -> DataFrame:
 def winners(results: DataFrame, spec: OfficeSpec) -> DataFrame:
     """General-election lines with names and ``is_winner`` (ties all win)."""
     gen = with_ballot_names(general_stage_only(results), spec.code)
-    return groups.flag_group_max(gen, list(spec.race), votes_of(), "is_winner")
+    return groups.flag_group_max(gen, list(spec.race), votes_of(), "is_winner", groups.WINDOW)
 
 
 def singleton_result_keys(winners_df: DataFrame, spec: OfficeSpec,
@@ -94,7 +96,7 @@ def unique_results(winners_df: DataFrame, spec: OfficeSpec,
                    parties: Sequence[str] = MAJOR_PARTIES, first_year: int = FIRST_YEAR) -> DataFrame:
     """Major-party lines since ``first_year`` whose natural key is not repeated."""
     return groups.keep_unique_keys(major_parties_since(winners_df, parties, first_year),
-                                   list(spec.unique_key))
+                                   list(spec.unique_key), groups.WINDOW)
 
 
 def clean_results(results: DataFrame, spec: OfficeSpec, parties: Sequence[str] = MAJOR_PARTIES,
@@ -121,7 +123,7 @@ def yearly_presidential_max(votes: DataFrame) -> DataFrame:
 
 def popular_vote_leaders(votes: DataFrame) -> DataFrame:
     """National totals plus ``is_winner_most`` for each year's largest total."""
-    return groups.flag_group_max(votes, ["year"], "votes", "is_winner_most")
+    return groups.flag_group_max(votes, ["year"], "votes", "is_winner_most", groups.WINDOW)
 
 
 def override_winners(leaders: DataFrame, forced: tuple[str, str, str] | None = DEFAULT_FORCED_WINNER,
@@ -152,7 +154,7 @@ def unique_president_results(winners_df: DataFrame, parties: Sequence[str] = MAJ
                              first_year: int = FIRST_YEAR) -> DataFrame:
     """Major-party national totals since ``first_year`` whose key is not repeated."""
     return groups.keep_unique_keys(major_parties_since(winners_df, parties, first_year),
-                                   list(PRESIDENT_UNIQUE_KEY))
+                                   list(PRESIDENT_UNIQUE_KEY), groups.WINDOW)
 
 
 def clean_president_results(president: DataFrame, parties: Sequence[str] = MAJOR_PARTIES,
