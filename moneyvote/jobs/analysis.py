@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moneyvote.plans import linkage, model
 from moneyvote.plans.pipeline import ElectionPipeline
@@ -22,11 +21,6 @@ def money_win_model(spark: SparkSession, root: str) -> DataFrame:
 def fuzzy_candidate_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Tolerant matches of funded candidates to results, flagging rows exact keys miss."""
     pipe = ElectionPipeline.from_tables(spark, root)
-    exact = (pipe.match_house.select(F.lit("H").alias("cand_office"), "cand_id", "cand_election_yr")
-             .unionByName(pipe.match_senate.select(F.lit("S").alias("cand_office"), "cand_id",
-                                                   "cand_election_yr"))
-             .unionByName(pipe.match_president.select(F.lit("P").alias("cand_office"), "cand_id",
-                                                      "cand_election_yr")))
-    funded = pipe.current.join(pipe.finances.select("cand_id", "cand_election_yr").distinct(),
+    funded = pipe.current.join(pipe.candidate_totals.select("cand_id", "cand_election_yr"),
                                ["cand_id", "cand_election_yr"], "left_semi")
-    return linkage.fuzzy_linkage(funded, pipe.house_clean, pipe.senate_clean, pipe.president_clean, exact)
+    return linkage.fuzzy_linkage(funded, pipe.house_clean, pipe.senate_clean, pipe.president_clean)

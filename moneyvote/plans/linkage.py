@@ -13,8 +13,8 @@ district, party; President: year only):
 
 Each side lists its keys in a small array that is exploded, and the two sides
 are equi-joined on (block, key). There is no cross product: a pair is only
-formed when both sides share a key. The best method per candidate wins (exact
-before hyphen part before phonetic), ties kept.
+formed when both sides share a key. The best method per candidate wins
+(normalised before hyphen part before phonetic), ties kept.
 
 Ballot names drop generational suffixes (``Jr.``, ``Sr.``, ``II``, ...) and
 quoted nicknames before their last word is taken as the surname.
@@ -22,7 +22,7 @@ quoted nicknames before their last word is taken as the surname.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moneyvote.functions.values import lenient_integer
@@ -73,10 +73,11 @@ def surname_keys(surname: Column) -> Column:
 
 
 def _exploded(df: DataFrame, surname: Column, prefix: str) -> DataFrame:
-    return (df.withColumn(f"{prefix}_norm", letters_only(fold(surname)))
-            .withColumn("__k", F.explode(surname_keys(surname)))
-            .withColumn("method", F.col("__k.method"))
-            .withColumn("match_key", F.col("__k.key")).drop("__k"))
+    """One row per surname key, with the normalised surname alongside."""
+    keyed = df.select("*", letters_only(fold(surname)).alias(f"{prefix}_norm"),
+                      F.explode(surname_keys(surname)).alias("__k"))
+    return keyed.select(*[c for c in keyed.columns if c != "__k"],
+                        F.col("__k.method").alias("method"), F.col("__k.key").alias("match_key"))
 
 
 def fuzzy_match(candidates: DataFrame, results: DataFrame, block: list[tuple[str, str]],
@@ -84,37 +85,42 @@ def fuzzy_match(candidates: DataFrame, results: DataFrame, block: list[tuple[str
     """Pairs of candidate and result rows sharing a block and a surname key.
 
     ``block`` pairs candidate columns with result columns that must be equal.
-    Returns the candidate's ``cand_id, cand_election_yr``, the result's
-    ``candidate`` and ``is_winner``, the method and the surname edit distance,
-    keeping each candidate's best method only.
+    Returns the candidate's office, ``cand_id`` and ``cand_election_yr``, the
+    result's ``candidate`` and ``is_winner``, the best method and the surname
+    edit distance, and ``recovered``: true when no pair of the candidate also
+    matches on the raw surname (the exact linkage rule), i.e. the exact keys
+    miss it. Candidates and ballot lines are bounded tables, so the per-candidate
+    choice of the best method is a window over the candidate.
     """
     c = _exploded(candidates, F.col("last_name"), "c").alias("c")
     r = _exploded(results, result_surname, "r").alias("r")
     cond = [F.col(f"c.{a}") == F.col(f"r.{b}") for a, b in block]
     cond += [F.col("c.method") == F.col("r.method"), F.col("c.match_key") == F.col("r.match_key")]
+    rank = F.element_at(F.create_map(*[x for k, v in METHOD_RANK.items() for x in (F.lit(k), F.lit(v))]),
+                        F.col("c.method"))
     pairs = c.join(r, on=cond, how="inner").select(
         "c.cand_office", "c.cand_id", "c.cand_election_yr", "r.candidate", "r.is_winner",
-        F.col("c.method").alias("method"),
-        F.levenshtein(F.col("c.c_norm"), F.col("r.r_norm")).alias("distance"))
-    pairs = pairs.where((F.col("method") != "phonetic") | (F.col("distance") <= 2))
-    ranked = pairs.withColumn("rank", F.element_at(
-        F.create_map(*[x for k, v in METHOD_RANK.items() for x in (F.lit(k), F.lit(v))]), F.col("method")))
-    best = ranked.groupBy("cand_office", "cand_id", "cand_election_yr").agg(F.min("rank").alias("best"))
-    return (ranked.join(best, ["cand_office", "cand_id", "cand_election_yr"])
-            .where(F.col("rank") == F.col("best"))
-            .groupBy("cand_office", "cand_id", "cand_election_yr", "candidate", "is_winner")
+        rank.alias("rank"),
+        F.levenshtein(F.col("c.c_norm"), F.col("r.r_norm")).alias("distance"),
+        (F.col("c.last_name") == F.col("r.cand_last_name")).alias("exact"))
+    pairs = pairs.where((F.col("rank") != METHOD_RANK["phonetic"]) | (F.col("distance") <= 2))
+    who = Window.partitionBy("cand_office", "cand_id", "cand_election_yr")
+    best = (pairs.withColumn("best", F.min("rank").over(who))
+            .withColumn("recovered", ~F.coalesce(F.max(F.col("exact").cast("int")).over(who) == 1, F.lit(False)))
+            .where(F.col("rank") == F.col("best")))
+    by_method = F.create_map(*[x for k, v in METHOD_RANK.items() for x in (F.lit(v), F.lit(k))])
+    return (best.groupBy("cand_office", "cand_id", "cand_election_yr", "candidate", "is_winner", "recovered")
             .agg(F.min("rank").alias("rank"), F.min("distance").alias("distance"))
-            .withColumn("method", F.element_at(F.create_map(
-                *[x for k, v in METHOD_RANK.items() for x in (F.lit(v), F.lit(k))]), F.col("rank")))
-            .drop("rank"))
+            .select("cand_office", "cand_id", "cand_election_yr", "candidate",
+                    F.element_at(by_method, F.col("rank")).alias("method"), "distance",
+                    F.col("is_winner").cast("int").alias("is_winner"), "recovered"))
 
 
 def fuzzy_linkage(funded: DataFrame, house_clean: DataFrame, senate_clean: DataFrame,
-                  president_clean: DataFrame, exact_pairs: DataFrame) -> DataFrame:
+                  president_clean: DataFrame) -> DataFrame:
     """Tolerant matches of funded candidates for all three offices.
 
-    ``exact_pairs`` holds (``cand_office, cand_id, cand_election_yr``) matched
-    by the exact linkage; ``recovered`` is true for candidates it missed.
+    ``recovered`` is true for candidates the exact keys do not match.
     """
     congress = [("party", "party"), ("cand_election_yr", "year"), ("cand_office_st", "state_po"),
                 ("cand_office", "cand_office")]
@@ -127,10 +133,4 @@ def fuzzy_linkage(funded: DataFrame, house_clean: DataFrame, senate_clean: DataF
     p = fuzzy_match(funded.where(F.col("cand_office") == "P"), p_res,
                     [("cand_election_yr", "year"), ("cand_office", "cand_office")],
                     inverted_surname(F.col("candidate")))
-    out = h.unionByName(s).unionByName(p)
-    exact = exact_pairs.select("cand_office", "cand_id", "cand_election_yr").distinct() \
-        .withColumn("__exact", F.lit(True))
-    return (out.join(exact, ["cand_office", "cand_id", "cand_election_yr"], "left")
-            .withColumn("recovered", F.col("__exact").isNull()).drop("__exact")
-            .select("cand_office", "cand_id", "cand_election_yr", "candidate", "method", "distance",
-                    F.col("is_winner").cast("int").alias("is_winner"), "recovered"))
+    return h.unionByName(s).unionByName(p)

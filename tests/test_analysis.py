@@ -40,6 +40,7 @@ def test_fuzzy_linkage_equals_brute_force(spark):
         ("H", "A3", "2016", "WA", 1, "DEMOCRAT", "IBANEX"),
         ("H", "A4", "2016", "WA", 2, "DEMOCRAT", "NOBODY"),
         ("H", "A5", "2016", "WA", 1, "REPUBLICAN", None),
+        ("H", "A6", "2016", "WA", 1, "DEMOCRAT", "MOORE"),
     ], "cand_office string, cand_id string, cand_election_yr string, cand_office_st string, "
        "cand_district int, party string, last_name string")
     res = spark.createDataFrame([
@@ -47,13 +48,13 @@ def test_fuzzy_linkage_equals_brute_force(spark):
         ("2016", "WA", "1", "H", "REPUBLICAN", "JO SMITH-JONES", 0),
         ("2016", "WA", "1", "H", "DEMOCRAT", "ANA IBÁÑEX", 0),
         ("2016", "WA", "2", "H", "DEMOCRAT", "SAM SOMEBODY", 1),
+        ("2016", "WA", "1", "H", "DEMOCRAT", "LEE MOORE", 0),
     ], "year string, state_po string, district string, cand_office string, party string, candidate string, "
        "is_winner int")
+    res = res.withColumn("cand_last_name", F.substring_index("candidate", " ", -1))
     empty = res.limit(0)
-    exact = spark.createDataFrame([], "cand_office string, cand_id string, cand_election_yr string")
-    got = {(r["cand_id"], r["candidate"], r["method"])
-           for r in linkage.fuzzy_linkage(cands, res, empty, empty.select("year", "candidate", "is_winner")
-                                          .withColumn("cand_last_name", F.lit(None).cast("string")),
-                                          exact).collect()}
-    assert got == {("A1", "PAT ONEIL JR.", "normalized"), ("A2", "JO SMITH-JONES", "hyphen_part"),
-                   ("A3", "ANA IBÁÑEX", "normalized")}
+    got = {(r["cand_id"], r["candidate"], r["method"], r["recovered"])
+           for r in linkage.fuzzy_linkage(cands, res, empty, empty.select("year", "candidate", "is_winner",
+                                                                          "cand_last_name")).collect()}
+    assert got == {("A1", "PAT ONEIL JR.", "normalized", True), ("A2", "JO SMITH-JONES", "hyphen_part", True),
+                   ("A3", "ANA IBÁÑEX", "normalized", True), ("A6", "LEE MOORE", "normalized", False)}
