@@ -41,9 +41,13 @@ def committee_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 def candidate_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Candidate totals kept current as contributions stream in against fixed links."""
     t = Tables(spark, root)
-    links = finance.link_committees(current_candidates(t.candidates), t.committee_links)
     out = new_run_dir(spark, "candidate_totals_stream")
-    q = st.run_totals_stream(st.candidate_totals_stream(_contributions_stream(spark, root), links), out)
+    # The fixed side is saved once, so micro-batches read it instead of
+    # re-deriving the clean registry each time.
+    finance.link_committees(current_candidates(t.candidates), t.committee_links) \
+        .write.parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    q = st.run_candidate_totals_stream(_contributions_stream(spark, root), links, out)
     q.awaitTermination()
     return st.latest_snapshot(spark, out)
 

@@ -1,13 +1,18 @@
 """Streaming jobs: running money totals and raw-line ingestion.
 
-Totals streams use Structured Streaming's own state: a streaming aggregation
-keeps the running sums in the state store, which is checkpointed with the
-source offsets, so a restarted query resumes exactly where the last committed
-micro-batch ended without losing or double-counting rows. No watermark is set,
-so no row is ever dropped for arriving late. After each micro-batch the full
-totals table is published as a new snapshot (``outputMode("complete")``); the
-table is bounded by the number of committee or candidate keys, not by the
-number of contributions.
+Committee totals use Structured Streaming's own state: a streaming
+aggregation keeps the running sums in the state store, which is checkpointed
+with the source offsets, so a restarted query resumes exactly where the last
+committed micro-batch ended without losing or double-counting rows. No
+watermark is set, so no row is ever dropped for arriving late. After each
+micro-batch the full totals table is published as a new snapshot
+(``outputMode("complete")``); the table is bounded by the number of committee
+keys, not by the number of contributions.
+
+Candidate totals credit each committee's money through its links. Joining raw
+rows to the links first would shuffle a hot committee into one task, so each
+micro-batch is summed per committee first and the per-candidate delta is added
+to the previous snapshot instead.
 
 Snapshots go to ``<out>/snapshots/batch=<n>/attempt-<id>``. A micro-batch that
 finds its snapshot already committed (a replay after a restart) skips the
@@ -28,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moneyvote.plans.finance import CANDIDATE_KEY, COMMITTEE_KEY, sum_money
+from moneyvote.plans.finance import committee_totals as finance_committee_totals
+from moneyvote.streaming.merge import add_nullable
 from moneyvote.sources.lines import parse_lines, with_reason
 from moneyvote.sources.storage import is_complete, list_children, path_exists
 
@@ -103,21 +110,65 @@ def committee_totals_stream(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(*COMMITTEE_KEY).agg(sum_money("transaction_amt").alias("amt"))
 
 
-def candidate_totals_stream(contributions: DataFrame, links_money_keys: DataFrame) -> DataFrame:
-    """Running candidate totals over a contributions stream.
+def candidate_totals_delta(batch: DataFrame, links: DataFrame) -> DataFrame:
+    """Candidate money carried by one batch of contributions.
 
-    ``links_money_keys`` is the fixed table of (``cand_id, cand_election_yr,
-    cmte_id, link_file_yr``) pairs from the clean registry and the links. Each
-    contribution is credited once per link of its committee and cycle, which is
-    the same as summing committee totals per link. The fixed side is one row
-    per link, so it is broadcast into the stream-static join; the sum then runs
-    with partial aggregation.
+    The batch is first summed per committee and cycle (partial aggregation, so
+    a committee holding a large share of the rows never lands whole in one
+    task), then credited through ``links`` (``cand_id, cand_election_yr,
+    cmte_id, link_file_yr``: one row per link of the clean registry) and summed
+    per candidate and election.
     """
-    keys = links_money_keys.select(*CANDIDATE_KEY, "cmte_id",
-                                   F.col("link_file_yr").alias("file_yr"))
-    credited = contributions.select("cmte_id", "file_yr", "transaction_amt") \
-        .join(keys, on=COMMITTEE_KEY, how="inner")
-    return credited.groupBy(*CANDIDATE_KEY).agg(sum_money("transaction_amt").alias("amt"))
+    per_committee = finance_committee_totals(batch)
+    credited = links.select(*CANDIDATE_KEY, "cmte_id", F.col("link_file_yr").alias("file_yr")) \
+        .join(per_committee, on=COMMITTEE_KEY, how="inner")
+    return credited.groupBy(*CANDIDATE_KEY).agg(sum_money("amt").alias("amt"))
+
+
+def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """The newest committed snapshot of a batch before ``batch_id``."""
+    for name in reversed(list_children(spark, f"{out}/snapshots")):
+        if name.startswith("batch=") and int(name.split("=", 1)[1]) < batch_id:
+            path = _committed_snapshot(spark, out, int(name.split("=", 1)[1]))
+            if path is not None:
+                return spark.read.parquet(path)
+    return None
+
+
+def _merge_deltas(out: str, keys: list[str], to_delta):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _committed_snapshot(spark, out, batch_id) is not None:
+            return  # a replay of a batch whose snapshot was already published
+        delta = to_delta(batch).withColumnRenamed("amt", "__new")
+        prev = _previous_snapshot(spark, out, batch_id)
+        if prev is None:
+            snapshot = delta.withColumnRenamed("__new", "amt")
+        else:
+            snapshot = (prev.withColumnRenamed("amt", "__old").join(delta, on=keys, how="full_outer")
+                        .select(*keys, add_nullable(F.col("__old"), F.col("__new")).alias("amt")))
+        snapshot.write.parquet(f"{_snapshot_dir(out, batch_id)}/attempt-{uuid.uuid4().hex}")
+    return merge
+
+
+def run_candidate_totals_stream(contributions: DataFrame, links: DataFrame, out: str,
+                                checkpoint: str | None = None, available_now: bool = True):
+    """Keep candidate totals current over a contributions stream.
+
+    Each micro-batch is reduced to a per-candidate delta
+    (:func:`candidate_totals_delta`) and added to the previous snapshot by a
+    full outer join on the candidate key; the result is published as the
+    batch's snapshot. A replayed batch whose snapshot is committed is skipped,
+    and one whose snapshot is missing is rebuilt from the snapshot before it,
+    so restarts neither lose nor double-count rows.
+    """
+    writer = (contributions.select("cmte_id", "file_yr", "transaction_amt").writeStream
+              .foreachBatch(_merge_deltas(out, list(CANDIDATE_KEY),
+                                          lambda b: candidate_totals_delta(b, links)))
+              .option("checkpointLocation", checkpoint or f"{out}/_checkpoint"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def ingest_lines(lines: DataFrame, contributions_out: str, quarantine_out: str,

@@ -54,14 +54,26 @@ def test_committee_totals_stream_survives_restart(spark, tables, scratch):
     assert rows_of(st.latest_snapshot(spark, out)) == rows_of(finance.committee_totals(contributions))
 
 
-def test_candidate_totals_stream_equals_batch(spark, tables, scratch):
+def test_candidate_totals_stream_survives_restart(spark, tables, scratch):
     links = finance.link_committees(current_candidates(tables.candidates), tables.committee_links)
-    stream = st.read_stream(spark, st.stream_source(f"{tables.root}/contributions.parquet"),
-                            tables.contributions.schema)
-    st.run_totals_stream(st.candidate_totals_stream(stream, links), f"{scratch}/out").awaitTermination()
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    staged = _land_batches(tables.contributions, f"{scratch}/staged", 4)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+
+    def run():
+        stream = st.read_stream(spark, landing, tables.contributions.schema,
+                                {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
+        st.run_candidate_totals_stream(stream, links, out, ck).awaitTermination()
+
+    for p in staged[:3]:
+        os.rename(p, f"{landing}/{os.path.basename(p)}")
+    run()
+    os.rename(staged[3], f"{landing}/{os.path.basename(staged[3])}")
+    run()
     batch = finance.attribute_money(current_candidates(tables.candidates), tables.committee_links,
                                     tables.contributions)
-    assert rows_of(st.latest_snapshot(spark, f"{scratch}/out")) == rows_of(batch)
+    assert rows_of(st.latest_snapshot(spark, out)) == rows_of(batch)
 
 
 def test_line_ingestion_is_exactly_once(spark, tables, scratch):
