@@ -58,16 +58,17 @@ def flag_group_max(df: DataFrame, keys: Sequence[str], value: str | Column, out:
     keys = _key_cols(keys)
     _check(strategy)
     value_col = F.col(value) if isinstance(value, str) else value
-    tagged = df.withColumn(_AGG, value_col)
+    cols = df.columns
     if strategy == WINDOW:
-        top = F.max(_AGG).over(Window.partitionBy(*keys))
-        flag = F.when(all_not_null(keys) & F.col(_AGG).isNotNull() & (F.col(_AGG) == top), 1).otherwise(0)
-        return tagged.select(*df.columns, flag.cast("int").alias(out))
+        top = F.max(value_col).over(Window.partitionBy(*keys))
+        flag = F.when(all_not_null(keys) & value_col.isNotNull() & (value_col == top), 1).otherwise(0)
+        return df.select(*cols, flag.cast("int").alias(out))
+    tagged = df.select(*cols, value_col.alias(_AGG))
     maxima = (tagged.where(all_not_null(keys)).groupBy(*keys)
               .agg(F.max(_AGG).alias(f"{_AGG}_max")))
     joined = tagged.join(maxima, on=keys, how="left")
     flag = F.when(F.col(_AGG).isNotNull() & (F.col(_AGG) == F.col(f"{_AGG}_max")), 1).otherwise(0)
-    return joined.select(*df.columns, flag.cast("int").alias(out))
+    return joined.select(*cols, flag.cast("int").alias(out))
 
 
 def group_max(df: DataFrame, keys: Sequence[str], value: str | Column, out: str) -> DataFrame:
@@ -91,11 +92,15 @@ def keep_unique_keys(df: DataFrame, keys: Sequence[str], strategy: str = AGGREGA
     with a NULL key part is dropped too.
     """
     _check(strategy)
+    cols = df.columns
     if strategy == WINDOW:
         keys = _key_cols(keys)
         n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        return df.where(all_not_null(keys)).withColumn(_AGG, n).where(F.col(_AGG) == 1).drop(_AGG)
-    return df.join(singleton_keys(df, keys), on=list(keys), how="left_semi").select(*df.columns)
+        # NULL keys form their own window groups, so filtering them after the
+        # count leaves the counts of complete keys unchanged.
+        counted = df.select(*cols, n.alias(_AGG))
+        return counted.where(all_not_null(keys) & (F.col(_AGG) == 1)).select(*cols)
+    return df.join(singleton_keys(df, keys), on=list(keys), how="left_semi").select(*cols)
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str], out: str = "n_rows") -> DataFrame:
@@ -141,9 +146,10 @@ def keep_unambiguous(df: DataFrame, keys: Sequence[str], id_col: str,
     _check(strategy)
     if strategy == WINDOW:
         w = Window.partitionBy(*keys)
+        cols = df.columns
         rows = df.where(all_not_null(keys) & F.col(id_col).isNotNull())
-        return (rows.withColumn(_FLAG, F.min(id_col).over(w) == F.max(id_col).over(w))
-                .where(F.col(_FLAG)).drop(_FLAG))
+        flagged = rows.select(*cols, (F.min(id_col).over(w) == F.max(id_col).over(w)).alias(_FLAG))
+        return flagged.where(F.col(_FLAG)).select(*cols)
     one_id = (df.where(all_not_null(keys) & F.col(id_col).isNotNull()).groupBy(*keys)
               .agg((F.min(id_col) == F.max(id_col)).alias(_FLAG))
               .where(F.col(_FLAG)).drop(_FLAG))
@@ -159,9 +165,11 @@ def keep_latest(df: DataFrame, keys: Sequence[str], version: str, strategy: str
     keys = _key_cols(keys)
     _check(strategy)
     if strategy == WINDOW:
-        rows = df.where(all_not_null(keys) & F.col(version).isNotNull())
+        cols = df.columns
         newest = F.max(version).over(Window.partitionBy(*keys))
-        return rows.withColumn(_AGG, newest).where(F.col(version) == F.col(_AGG)).drop(_AGG)
+        # NULL keys form their own window groups; they are removed afterwards.
+        ranked = df.select(*cols, newest.alias(_AGG))
+        return ranked.where(all_not_null(keys) & (F.col(version) == F.col(_AGG))).select(*cols)
     newest = group_max(df.where(F.col(version).isNotNull()), keys, version, _AGG)
     return (df.join(newest, on=keys, how="inner")
             .where(F.col(version) == F.col(_AGG))
