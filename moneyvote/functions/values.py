@@ -72,3 +72,13 @@ def all_not_null(cols: Iterable[Column | str]) -> Column:
     for c in cols:
         expr = expr & as_column(c).isNotNull()
     return expr
+
+
+def canonical_names(df: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Lower-case every column name, then apply ``mapping`` (old lower-case name -> new).
+
+    Raw files name their columns in upper case (``CAND_ID``); the jobs use
+    lower-case names throughout, and result name parts carry a ``cand_`` prefix.
+    """
+    lowered = df.toDF(*[c.lower() for c in df.columns])
+    return lowered.withColumnsRenamed(dict(mapping)) if mapping else lowered

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moneyvote.plans import reports
 from moneyvote.plans.pipeline import ElectionPipeline
-from moneyvote.sources.files import write_report_csv
+from moneyvote.sources.files import (read_candidates, read_contributions, read_linkages, read_results,
+                                     write_report_csv)
 from moneyvote.sources.storage import new_run_dir
 
 REPORT_NAMES = {"H": "house_report", "S": "senate_report", "P": "president_report"}
@@ -72,13 +73,17 @@ def house_outcome_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_reports(spark: SparkSession, root: str, folder: str | None = None) -> dict[str, DataFrame]:
-    """Write the three reports and their outcome matrices in one run.
+    """Write the three reports and their outcome matrices in one run."""
+    return write_all_reports(_pipeline(spark, root), folder or new_run_dir(spark, "election_reports"))
+
+
+def write_all_reports(pipe: ElectionPipeline, folder: str) -> dict[str, DataFrame]:
+    """Write the three reports and their outcome matrices under ``folder``.
 
     Candidate money and the clean registry are computed once and saved; the
     three reports read the saved stages. Returns the saved reports by office.
     """
-    folder = folder or new_run_dir(spark, "election_reports")
-    pipe = _pipeline(spark, root).with_saved_money(f"{folder}/stages")
+    pipe = pipe.with_saved_money(f"{folder}/stages")
     saved = {}
     for office, name in REPORT_NAMES.items():
         saved[office] = save_report(pipe.report(office), folder, name)
@@ -116,3 +121,22 @@ def unfunded_result_winners(spark: SparkSession, root: str) -> DataFrame:
     p = _pipeline(spark, root)
     return reports.unfunded_result_winners(p.current, p.finances, p.house_clean, p.senate_clean,
                                            p.president_clean)
+
+
+def reports_from_files(spark: SparkSession, raw: str, out: str) -> dict[str, DataFrame]:
+    """The three reports straight from the raw files in folder ``raw``.
+
+    ``raw`` holds ``itcontYY.txt``, ``cclYY.txt`` and ``cnYY.txt`` for every cycle
+    and ``HouseResults.csv``, ``SenateResults.csv`` and ``PresidentResults.csv``.
+    Each bulk family is read in one scan; reports and outcome matrices are
+    written under ``out`` (which must not exist yet).
+    """
+    pipe = ElectionPipeline(
+        read_contributions(spark, f"{raw}/itcont*.txt"),
+        read_linkages(spark, f"{raw}/ccl*.txt"),
+        read_candidates(spark, f"{raw}/cn*.txt"),
+        read_results(spark, f"{raw}/HouseResults.csv"),
+        read_results(spark, f"{raw}/SenateResults.csv"),
+        read_results(spark, f"{raw}/PresidentResults.csv"),
+    )
+    return write_all_reports(pipe, out)

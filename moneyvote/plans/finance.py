@@ -50,13 +50,19 @@ def link_committees(current: DataFrame, links: DataFrame) -> DataFrame:
                     "cmte_dsgn"))
 
 
-def linked_committee_money(linked: DataFrame, totals: DataFrame) -> DataFrame:
-    """Give each link the committee's money of the link's cycle."""
+def attach_committee_totals(linked: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give each link the committee's money of the link's cycle.
+
+    A link whose committee has no contributions in that cycle drops out.
+    """
     tot = totals.select("cmte_id", F.col("file_yr").alias("link_file_yr"), "amt")
     return (linked.join(tot, on=["cmte_id", "link_file_yr"], how="inner")
             .select(*CANDIDATE_KEY, "cand_file_yr", "cmte_id", "link_file_yr", "linkage_id", "amt"))
 
 
+linked_committee_money = attach_committee_totals
+
+
 def candidate_totals(linked_money: DataFrame) -> DataFrame:
     """Money per candidate and election across committees and cycles."""
     return linked_money.groupBy(*CANDIDATE_KEY).agg(sum_money("amt").alias("amt"))

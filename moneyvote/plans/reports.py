@@ -73,16 +73,25 @@ def match_president(current: DataFrame, president_clean: DataFrame) -> DataFrame
                          "r.is_winner")
 
 
+def report_columns(df: DataFrame, office: str) -> DataFrame:
+    """The ordered report projection: 19 columns for House and Senate, 18 for President.
+
+    Registry name parts are renamed ``cand_first_name``, ``cand_last_name`` and
+    ``cand_full_name``; the flags are INT.
+    """
+    vote_columns = PRESIDENT_VOTE_COLUMNS if office == "P" else CONGRESS_VOTE_COLUMNS
+    cols = [F.col(src).alias(dst) for src, dst in _REPORT_HEAD]
+    cols += [F.col(v) for v in vote_columns]
+    cols += [F.col("is_winner").cast("int").alias("is_winner"), F.col("is_max").cast("int").alias("is_max")]
+    return df.select(*cols)
+
+
 def office_report(top: DataFrame, matched: DataFrame, office: str,
                   vote_columns: list[str]) -> DataFrame:
     """Funded candidates of one office beside their matched results (left join)."""
     funded = for_office(top, office)
     m = matched.select(*CANDIDATE_KEY, "candidate", *vote_columns, "is_winner")
-    joined = funded.join(m, on=CANDIDATE_KEY, how="left")
-    cols = [F.col(src).alias(dst) for src, dst in _REPORT_HEAD]
-    cols += [F.col(v) for v in vote_columns]
-    cols += [F.col("is_winner").cast("int").alias("is_winner"), F.col("is_max").cast("int").alias("is_max")]
-    return joined.select(*cols)
+    return report_columns(funded.join(m, on=CANDIDATE_KEY, how="left"), office)
 
 
 def house_report(top: DataFrame, matched: DataFrame) -> DataFrame:

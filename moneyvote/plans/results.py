@@ -56,10 +56,22 @@ def general_stage_only(df: DataFrame, stage: str = GENERAL_STAGE) -> DataFrame:
     return df.where(F.col("stage") == stage)
 
 
+def major_parties_only(df: DataFrame, parties: Sequence[str] = MAJOR_PARTIES) -> DataFrame:
+    """Lines of the given parties, compared exactly (case-sensitive)."""
+    return df.where(F.col("party").isin(list(parties)))
+
+
+def since_year(df: DataFrame, year: int = FIRST_YEAR, numeric: bool = False) -> DataFrame:
+    """Lines with ``year >= year``: as text by default, or as a lenient integer."""
+    if numeric:
+        return df.where(lenient_integer("year") >= year)
+    return df.where(F.col("year") >= F.lit(str(year)))
+
+
 def major_parties_since(df: DataFrame, parties: Sequence[str] = MAJOR_PARTIES,
                         first_year: int = FIRST_YEAR) -> DataFrame:
     """Major-party lines with ``year >= first_year`` compared as text."""
-    return df.where(F.col("party").isin(list(parties)) & (F.col("year") >= F.lit(str(first_year))))
+    return since_year(major_parties_only(df, parties), first_year)
 
 
 def votes_of(col: str = "candidatevotes"):
@@ -84,6 +96,16 @@ def winners(results: DataFrame, spec: OfficeSpec) -> DataFrame:
     return groups.flag_group_max(gen, list(spec.race), votes_of(), "is_winner", groups.WINDOW)
 
 
+def house_winners(house: DataFrame) -> DataFrame:
+    """House general-election lines with ``is_winner`` per (state, district, year)."""
+    return winners(house, HOUSE)
+
+
+def senate_winners(senate: DataFrame) -> DataFrame:
+    """Senate general-election lines with ``is_winner`` per (state, year)."""
+    return winners(senate, SENATE)
+
+
 def singleton_result_keys(winners_df: DataFrame, spec: OfficeSpec,
                           parties: Sequence[str] = MAJOR_PARTIES,
                           first_year: int = FIRST_YEAR) -> DataFrame:
@@ -99,6 +121,16 @@ def unique_results(winners_df: DataFrame, spec: OfficeSpec,
                                    list(spec.unique_key), groups.WINDOW)
 
 
+def unique_house_results(house_winners_df: DataFrame) -> DataFrame:
+    """Major-party House lines since 2008 whose natural key is not repeated."""
+    return unique_results(house_winners_df, HOUSE)
+
+
+def unique_senate_results(senate_winners_df: DataFrame) -> DataFrame:
+    """Major-party Senate lines since 2008 whose natural key is not repeated."""
+    return unique_results(senate_winners_df, SENATE)
+
+
 def clean_results(results: DataFrame, spec: OfficeSpec, parties: Sequence[str] = MAJOR_PARTIES,
                   first_year: int = FIRST_YEAR) -> DataFrame:
     """House or Senate results ready for linkage: winners, unique keys, upper case."""
@@ -110,7 +142,7 @@ def national_votes(president: DataFrame, first_year: int = FIRST_YEAR) -> DataFr
 
     Year is compared as a lenient integer; NULL grouping parts group together.
     """
-    rows = (split_inverted_name(president.where(lenient_integer("year") >= first_year), "candidate")
+    rows = (split_inverted_name(since_year(president, first_year, numeric=True), "candidate")
             .withColumn("cand_office", F.lit("P")))
     keys = ["year", "cand_first_name", "cand_last_name", "cand_office", "party", "candidate"]
     return rows.groupBy(*keys).agg(F.sum(votes_of()).alias("votes"))

@@ -93,3 +93,16 @@ def test_line_reasons(spark):
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = dict(df.select("line", line_reason(F.col("line"))).collect())
     assert got == cases
+
+
+def test_canonical_names(spark):
+    from moneyvote.functions.values import canonical_names
+    df = spark.createDataFrame([("a", "b")], "CAND_ID string, First_Name string")
+    assert canonical_names(df, {"first_name": "cand_first_name"}).columns == ["cand_id", "cand_first_name"]
+
+
+def test_since_year_text_and_numeric(spark):
+    from moneyvote.plans.results import since_year
+    df = spark.createDataFrame([("2008",), ("2010.0",), ("NA",), ("998",)], "year string")
+    assert sorted(r[0] for r in since_year(df, 2008).collect()) == ["2008", "2010.0", "998", "NA"]
+    assert sorted(r[0] for r in since_year(df, 2008, numeric=True).collect()) == ["2008", "2010.0"]

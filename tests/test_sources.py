@@ -98,3 +98,28 @@ def test_file_year_from_spark_written_folder(spark, scratch):
     full.write.option("sep", "|").csv(f"{scratch}/cn18.txt")
     got = read_candidates(spark, f"{scratch}/cn18.txt")
     assert [r["file_yr"] for r in got.collect()] == ["2018"]
+
+
+def test_reports_from_raw_files(spark, scratch):
+    """A tiny made-up filing set, from raw files to the three CSV reports."""
+    from moneyvote.jobs.reports import reports_from_files
+    raw = f"{scratch}/raw"
+    cn = "H1|ADAMS, ANN|DEM|2016|WA|H|01||||||||\nS1|HILL, HAL|DEM|2016|OR|S|00||||||||\n"
+    _write(f"{raw}/cn16.txt", cn)
+    _write(f"{raw}/ccl16.txt", "H1|2016|2016|C1|H|P|1\nS1|2016|2016|C2|S|P|2\n")
+    _write(f"{raw}/itcont16.txt", _line(cmte_id="C1", transaction_amt="500") + "\n"
+           + _line(cmte_id="C2", transaction_amt="70") + "\n")
+    _write(f"{raw}/HouseResults.csv", "year,state,state_po,office,district,stage,special,candidate,party,"
+           "candidatevotes,totalvotes\n2016,WA,WA,US House,1,gen,FALSE,Ann Adams,democrat,10,12\n"
+           "2016,WA,WA,US House,1,gen,FALSE,Bo Bee,republican,2,12\n")
+    _write(f"{raw}/SenateResults.csv", "year,state,state_po,office,district,stage,special,candidate,party,"
+           "candidatevotes,totalvotes\n2016,OR,OR,US Senate,statewide,gen,FALSE,Hal Hill,democrat,5,9\n")
+    _write(f"{raw}/PresidentResults.csv", "year,state,state_po,office,candidate,party,candidatevotes,totalvotes\n"
+           "2016,WA,WA,US PRESIDENT,\"Roe, Al\",democrat,3,3\n")
+    saved = reports_from_files(spark, raw, f"{scratch}/out")
+    house = saved["H"].first()
+    assert (house["cand_id"], house["candidate"], house["amt"], house["is_winner"], house["is_max"]) == \
+        ("H1", "ANN ADAMS", 500, 1, 1)
+    assert saved["S"].first()["is_winner"] == 1
+    assert saved["P"].count() == 0
+    assert os.path.isdir(f"{scratch}/out/house_report.csv")
