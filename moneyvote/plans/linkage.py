@@ -29,8 +29,8 @@ from moneyvote.functions.values import lenient_integer
 
 # Accented capitals folded to their base letter (Latin-1 and Latin Extended-A
 # letters seen in names), in matching order.
-_ACCENTED = "ÀÁÂÃÄÅĀĂĄÇĆČĎÈÉÊËĒĖĘĚÌÍÎÏĪĮŁĹĽÑŃŇÒÓÔÕÖØŌŐŔŘŚŠŞŤŢÙÚÛÜŪŮŰŲÝŸŹŻŽ"
-_PLAIN = "AAAAAAAAACCCDEEEEEEEEIIIIIILLLNNNOOOOOOOORRSSSTTUUUUUUUUYYZZZ"
+ACCENTED = "ÀÁÂÃÄÅĀĂĄÇĆČĎÈÉÊËĒĖĘĚÌÍÎÏĪĮŁĹĽÑŃŇÒÓÔÕÖØŌŐŔŘŚŠŞŤŢÙÚÛÜŪŮŰŲÝŸŹŻŽ"
+PLAIN = "AAAAAAAAACCCDEEEEEEEEIIIIIILLLNNNOOOOOOOORRSSSTTUUUUUUUUYYZZZ"
 
 # Generational suffixes dropped from the end of a ballot name.
 SUFFIXES = ("JR", "SR", "II", "III", "IV", "V")
@@ -40,7 +40,7 @@ METHOD_RANK = {"normalized": 1, "hyphen_part": 2, "phonetic": 3}
 
 def fold(col: Column) -> Column:
     """Upper case with accents folded to plain letters."""
-    return F.translate(F.upper(col), _ACCENTED, _PLAIN)
+    return F.translate(F.upper(col), ACCENTED, PLAIN)
 
 
 def letters_only(col: Column) -> Column:
