@@ -63,11 +63,11 @@ def ambiguous_candidate_keys(candidates: DataFrame,
                                  out="n_ids", ids_out="cand_ids")
 
 
-def unambiguous_candidates(candidates: DataFrame,
-                           blocked: Sequence[str] = DEFAULT_BLOCKED_IDS) -> DataFrame:
+def unambiguous_candidates(candidates: DataFrame, blocked: Sequence[str] = DEFAULT_BLOCKED_IDS,
+                           strategy: str = groups.WINDOW) -> DataFrame:
     """Rows whose natural key identifies exactly one id, exact repeats removed."""
     keyed = keyed_candidates(candidates, blocked)
-    return groups.distinct_rows(groups.keep_unambiguous(keyed, NATURAL_KEY, "cand_id", groups.WINDOW))
+    return groups.distinct_rows(groups.keep_unambiguous(keyed, NATURAL_KEY, "cand_id", strategy))
 
 
 def latest_file_year(unambiguous: DataFrame) -> DataFrame:
@@ -75,9 +75,9 @@ def latest_file_year(unambiguous: DataFrame) -> DataFrame:
     return groups.latest_version(unambiguous, SNAPSHOT_KEY, "file_yr")
 
 
-def latest_candidates(unambiguous: DataFrame) -> DataFrame:
+def latest_candidates(unambiguous: DataFrame, strategy: str = groups.WINDOW) -> DataFrame:
     """Every row of the newest filing cycle per candidate and election; ties stay."""
-    return groups.keep_latest(unambiguous, SNAPSHOT_KEY, "file_yr", groups.WINDOW)
+    return groups.keep_latest(unambiguous, SNAPSHOT_KEY, "file_yr", strategy)
 
 
 def add_match_columns(df: DataFrame) -> DataFrame:
@@ -88,9 +88,15 @@ def add_match_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def current_candidates(candidates: DataFrame, blocked: Sequence[str] = DEFAULT_BLOCKED_IDS) -> DataFrame:
-    """Clean registry: unambiguous, newest snapshot, parsed district, decoded party."""
-    return add_match_columns(latest_candidates(unambiguous_candidates(candidates, blocked)))
+def current_candidates(candidates: DataFrame, blocked: Sequence[str] = DEFAULT_BLOCKED_IDS,
+                       strategy: str = groups.WINDOW) -> DataFrame:
+    """Clean registry: unambiguous, newest snapshot, parsed district, decoded party.
+
+    ``strategy`` picks the plan of the group tests (see
+    :mod:`moneyvote.operators.groups`); both give the same rows.
+    """
+    unambiguous = unambiguous_candidates(candidates, blocked, strategy)
+    return add_match_columns(latest_candidates(unambiguous, strategy))
 
 
 def for_office(df: DataFrame, code: str, col: str = "cand_office") -> DataFrame:

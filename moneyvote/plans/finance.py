@@ -90,13 +90,13 @@ def race_max_amount(finances: DataFrame) -> DataFrame:
     return groups.group_max(finances, MONEY_RACE, "amt", "max_amt")
 
 
-def top_fundraisers(finances: DataFrame) -> DataFrame:
+def top_fundraisers(finances: DataFrame, strategy: str = groups.WINDOW) -> DataFrame:
     """Finances plus ``is_max``: 1 for the race's largest total, ties included.
 
     Finances hold one row per clean registry row, so races are small groups and
     a window over the race is the cheaper plan.
     """
-    return groups.flag_group_max(finances, MONEY_RACE, "amt", "is_max", groups.WINDOW)
+    return groups.flag_group_max(finances, MONEY_RACE, "amt", "is_max", strategy)
 
 
 def shared_committees(links: DataFrame, totals: DataFrame) -> DataFrame:

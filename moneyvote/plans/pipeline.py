@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moneyvote.operators import groups
 from moneyvote.plans import candidates as cand
 from moneyvote.plans import finance, reports, results
 from moneyvote.sources.tables import Tables
@@ -35,6 +36,11 @@ class Params:
     blocked_ids: tuple[str, ...] = cand.DEFAULT_BLOCKED_IDS
     forced_winner: tuple[str, str, str] | None = results.DEFAULT_FORCED_WINNER
     vetoed_surname: str | None = results.DEFAULT_VETOED_SURNAME
+    # Plan of the group tests over the bounded tables (registry, results,
+    # finances): "window" (one shuffle per key) or "aggregate" (partial
+    # aggregation joined back; use it if one race or key could hold a large
+    # share of those tables). Both give the same rows.
+    group_strategy: str = groups.WINDOW
 
 
 @dataclass
@@ -62,7 +68,8 @@ class ElectionPipeline:
     # registry and money ---------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        return cand.current_candidates(self._cycles(self.candidates), self.params.blocked_ids)
+        return cand.current_candidates(self._cycles(self.candidates), self.params.blocked_ids,
+                                       self.params.group_strategy)
 
     @cached_property
     def committee_totals(self) -> DataFrame:
@@ -86,24 +93,26 @@ class ElectionPipeline:
 
     @cached_property
     def top(self) -> DataFrame:
-        return finance.top_fundraisers(self.finances)
+        return finance.top_fundraisers(self.finances, self.params.group_strategy)
 
     # results ----------------------------------------------------------------
     @cached_property
     def house_clean(self) -> DataFrame:
         p = self.params
-        return results.clean_results(self.house_results, results.HOUSE, p.parties, p.first_year)
+        return results.clean_results(self.house_results, results.HOUSE, p.parties, p.first_year,
+                                     p.group_strategy)
 
     @cached_property
     def senate_clean(self) -> DataFrame:
         p = self.params
-        return results.clean_results(self.senate_results, results.SENATE, p.parties, p.first_year)
+        return results.clean_results(self.senate_results, results.SENATE, p.parties, p.first_year,
+                                     p.group_strategy)
 
     @cached_property
     def president_clean(self) -> DataFrame:
         p = self.params
         return results.clean_president_results(self.president_results, p.parties, p.first_year,
-                                               p.forced_winner, p.vetoed_surname)
+                                               p.forced_winner, p.vetoed_surname, p.group_strategy)
 
     # linkage and reports ---------------------------------------------------
     @cached_property

@@ -90,10 +90,10 @@ def race_max_votes(results: DataFrame, spec: OfficeSpec) -> DataFrame:
     return groups.group_max(gen, list(spec.race), "__votes", "mx_votes")
 
 
-def winners(results: DataFrame, spec: OfficeSpec) -> DataFrame:
+def winners(results: DataFrame, spec: OfficeSpec, strategy: str = groups.WINDOW) -> DataFrame:
     """General-election lines with names and ``is_winner`` (ties all win)."""
     gen = with_ballot_names(general_stage_only(results), spec.code)
-    return groups.flag_group_max(gen, list(spec.race), votes_of(), "is_winner", groups.WINDOW)
+    return groups.flag_group_max(gen, list(spec.race), votes_of(), "is_winner", strategy)
 
 
 def house_winners(house: DataFrame) -> DataFrame:
@@ -114,11 +114,11 @@ def singleton_result_keys(winners_df: DataFrame, spec: OfficeSpec,
                                  list(spec.unique_key))
 
 
-def unique_results(winners_df: DataFrame, spec: OfficeSpec,
-                   parties: Sequence[str] = MAJOR_PARTIES, first_year: int = FIRST_YEAR) -> DataFrame:
+def unique_results(winners_df: DataFrame, spec: OfficeSpec, parties: Sequence[str] = MAJOR_PARTIES,
+                   first_year: int = FIRST_YEAR, strategy: str = groups.WINDOW) -> DataFrame:
     """Major-party lines since ``first_year`` whose natural key is not repeated."""
     return groups.keep_unique_keys(major_parties_since(winners_df, parties, first_year),
-                                   list(spec.unique_key), groups.WINDOW)
+                                   list(spec.unique_key), strategy)
 
 
 def unique_house_results(house_winners_df: DataFrame) -> DataFrame:
@@ -132,9 +132,10 @@ def unique_senate_results(senate_winners_df: DataFrame) -> DataFrame:
 
 
 def clean_results(results: DataFrame, spec: OfficeSpec, parties: Sequence[str] = MAJOR_PARTIES,
-                  first_year: int = FIRST_YEAR) -> DataFrame:
+                  first_year: int = FIRST_YEAR, strategy: str = groups.WINDOW) -> DataFrame:
     """House or Senate results ready for linkage: winners, unique keys, upper case."""
-    return uppercase_columns(unique_results(winners(results, spec), spec, parties, first_year))
+    return uppercase_columns(unique_results(winners(results, spec, strategy), spec, parties, first_year,
+                                            strategy))
 
 
 def national_votes(president: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -153,9 +154,9 @@ def yearly_presidential_max(votes: DataFrame) -> DataFrame:
     return votes.groupBy("year").agg(F.max("votes").alias("mx_votes"))
 
 
-def popular_vote_leaders(votes: DataFrame) -> DataFrame:
+def popular_vote_leaders(votes: DataFrame, strategy: str = groups.WINDOW) -> DataFrame:
     """National totals plus ``is_winner_most`` for each year's largest total."""
-    return groups.flag_group_max(votes, ["year"], "votes", "is_winner_most", groups.WINDOW)
+    return groups.flag_group_max(votes, ["year"], "votes", "is_winner_most", strategy)
 
 
 def override_winners(leaders: DataFrame, forced: tuple[str, str, str] | None = DEFAULT_FORCED_WINNER,
@@ -177,25 +178,28 @@ def override_winners(leaders: DataFrame, forced: tuple[str, str, str] | None = D
 
 def president_winners(president: DataFrame, first_year: int = FIRST_YEAR,
                       forced: tuple[str, str, str] | None = DEFAULT_FORCED_WINNER,
-                      vetoed: str | None = DEFAULT_VETOED_SURNAME) -> DataFrame:
+                      vetoed: str | None = DEFAULT_VETOED_SURNAME,
+                      strategy: str = groups.WINDOW) -> DataFrame:
     """National totals with the leader flag and the corrected winner flag."""
-    return override_winners(popular_vote_leaders(national_votes(president, first_year)), forced, vetoed)
+    leaders = popular_vote_leaders(national_votes(president, first_year), strategy)
+    return override_winners(leaders, forced, vetoed)
 
 
 def unique_president_results(winners_df: DataFrame, parties: Sequence[str] = MAJOR_PARTIES,
-                             first_year: int = FIRST_YEAR) -> DataFrame:
+                             first_year: int = FIRST_YEAR, strategy: str = groups.WINDOW) -> DataFrame:
     """Major-party national totals since ``first_year`` whose key is not repeated."""
     return groups.keep_unique_keys(major_parties_since(winners_df, parties, first_year),
-                                   list(PRESIDENT_UNIQUE_KEY), groups.WINDOW)
+                                   list(PRESIDENT_UNIQUE_KEY), strategy)
 
 
 def clean_president_results(president: DataFrame, parties: Sequence[str] = MAJOR_PARTIES,
                             first_year: int = FIRST_YEAR,
                             forced: tuple[str, str, str] | None = DEFAULT_FORCED_WINNER,
-                            vetoed: str | None = DEFAULT_VETOED_SURNAME) -> DataFrame:
+                            vetoed: str | None = DEFAULT_VETOED_SURNAME,
+                            strategy: str = groups.WINDOW) -> DataFrame:
     """Presidential totals ready for linkage: winners, unique keys, upper case."""
-    w = president_winners(president, first_year, forced, vetoed)
-    return uppercase_columns(unique_president_results(w, parties, first_year))
+    w = president_winners(president, first_year, forced, vetoed, strategy)
+    return uppercase_columns(unique_president_results(w, parties, first_year, strategy))
 
 
 def dropped_keys(rows: DataFrame, code: str, key: Sequence[str]) -> DataFrame:

@@ -160,3 +160,14 @@ def test_golden_tied_snapshots_multiply(spark, golden):
     totals = {r["cand_id"]: r["amt"] for r in finance.candidate_totals(pipe.linked_money).collect()}
     assert totals["S2"] == 1600
     assert pipe.report("S").where("cand_id = 'S2'").count() == 4
+
+
+def test_both_group_plans_give_the_same_reports(spark, data_dir):
+    """The window and aggregate-join plans of the group tests agree on real tables."""
+    from moneyvote.operators import groups
+    from moneyvote.plans.pipeline import Params
+    from tests.conftest import rows_of
+    root = f"{data_dir}/odd"
+    a = ElectionPipeline.from_tables(spark, root, Params(group_strategy=groups.WINDOW)).combined()
+    b = ElectionPipeline.from_tables(spark, root, Params(group_strategy=groups.AGGREGATE)).combined()
+    assert rows_of(a) == rows_of(b)
