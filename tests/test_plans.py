@@ -10,7 +10,9 @@ from moneyvote.sources.tables import Tables
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The executed plan; after an adaptive run, its final part only."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -30,10 +32,10 @@ def test_report_plan_has_one_contribution_scan_and_no_python(spark, data_dir):
     combined = pipe.combined()
     combined.collect()
     plan = plan_of(combined)
-    # The three report branches share the committee-totals stage: after the
-    # adaptive run, extra branches read it through ReusedExchange.
+    # The three report branches share the committee-totals stage: the
+    # contributions are scanned once and the other branches reuse the exchange.
     assert "isFinalPlan=true" in plan
-    assert len(scans(plan, "contributions")) == 1 or "ReusedExchange" in plan
+    assert len(scans(plan, "contributions")) == 1
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
 
