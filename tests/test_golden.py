@@ -171,3 +171,21 @@ def test_both_group_plans_give_the_same_reports(spark, data_dir):
     a = ElectionPipeline.from_tables(spark, root, Params(group_strategy=groups.WINDOW)).combined()
     b = ElectionPipeline.from_tables(spark, root, Params(group_strategy=groups.AGGREGATE)).combined()
     assert rows_of(a) == rows_of(b)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_golden_same_with_ansi_on_and_off(spark, golden, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        test_golden_reports(golden)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_empty_inputs_give_empty_reports(spark, golden):
+    empty = ElectionPipeline(golden.contributions.limit(0), golden.committee_links.limit(0),
+                             golden.candidates.limit(0), golden.house_results.limit(0),
+                             golden.senate_results.limit(0), golden.president_results.limit(0))
+    for office in ("H", "S", "P"):
+        assert empty.report(office).count() == 0
+    assert empty.house_clean.count() == 0 and empty.president_clean.count() == 0
