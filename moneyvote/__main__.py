@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from moneyvote.jobs.reports import all_reports, reports_from_files
 from moneyvote.plans.reports import outcome_matrix
+from moneyvote.sources.tuning import apply_scale_settings
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("moneyvote").getOrCreate()
+    apply_scale_settings(spark, [args.raw or args.tables])
     if args.raw:
         if not args.out:
             parser.error("--raw needs --out")

@@ -45,3 +45,18 @@ def test_cycle_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(pipe.current)
     (scan,) = scans(plan, "candidates")[:1]
     assert "PushedFilters" in scan and "file_yr" in scan.split("PushedFilters")[1]
+
+
+def test_scale_settings_follow_input_size(spark, data_dir):
+    from moneyvote.sources.tuning import apply_scale_settings, shuffle_partitions_for
+    assert shuffle_partitions_for(100 * 2**40, 8000) == 409600
+    assert shuffle_partitions_for(10, 8) == 8
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        settings = apply_scale_settings(spark, [f"{data_dir}/sf0.001"])
+        assert settings["spark.sql.adaptive.skewJoin.enabled"] == "true"
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 1
+    finally:
+        for key in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"):
+            spark.conf.unset(key)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
