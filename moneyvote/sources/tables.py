@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,11 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one dataset root, read lazily on attribute access."""
+    """The tables of one dataset root, read lazily on first access.
+
+    Each table is read once per ``Tables`` object, so every branch of a job
+    shares one relation (one file listing, one scan node to reuse).
+    """
 
     spark: SparkSession
     root: str
@@ -38,30 +43,30 @@ class Tables:
     def load(self, name: str) -> DataFrame:
         return load_table(self.spark, self.root, name)
 
-    @property
+    @cached_property
     def contributions(self) -> DataFrame:
         return self.load(CONTRIBUTIONS)
 
-    @property
+    @cached_property
     def bulk_lines(self) -> DataFrame:
         return self.load(BULK_LINES)
 
-    @property
+    @cached_property
     def candidates(self) -> DataFrame:
         return self.load(CANDIDATES)
 
-    @property
+    @cached_property
     def committee_links(self) -> DataFrame:
         return self.load(COMMITTEE_LINKS)
 
-    @property
+    @cached_property
     def house_results(self) -> DataFrame:
         return self.load(HOUSE_RESULTS)
 
-    @property
+    @cached_property
     def senate_results(self) -> DataFrame:
         return self.load(SENATE_RESULTS)
 
-    @property
+    @cached_property
     def president_results(self) -> DataFrame:
         return self.load(PRESIDENT_RESULTS)
