@@ -32,6 +32,7 @@ from moneyvote.sources.lines import parse_good_lines
 from moneyvote.sources.storage import path_exists
 
 _COMMITS_SCHEMA = "version long, totals_path string, merged_path string"
+_MERGED_SCHEMA = "line_id long, file_name string"
 
 
 def add_nullable(old: Column, new: Column) -> Column:
@@ -70,14 +71,23 @@ class TotalsTable:
             raise RuntimeError(f"no committed totals under {self.root}")
         return self.spark.read.parquet(head["totals_path"])
 
-    def merged_line_ids(self) -> DataFrame:
-        """Every ``line_id`` merged by a committed version."""
+    def merged_line_ids(self, file_names: list[str] | None = None) -> DataFrame:
+        """``line_id`` values merged by committed versions (``line_id, file_name``).
+
+        The merged ids are stored partitioned by ``file_name``; with
+        ``file_names`` only those partitions are read, so checking a batch costs
+        the history of its own files, not of every file ever merged.
+        """
         commits = self.spark.read.schema(_COMMITS_SCHEMA).parquet(self._commits)
+        # One small row per committed merge reaches the driver.
         paths = [r["merged_path"] for r in commits.where(F.col("merged_path").isNotNull())
                  .select("merged_path").collect()]
         if not paths:
-            return self.spark.createDataFrame([], "line_id long")
-        return self.spark.read.schema("line_id long").parquet(*paths)
+            return self.spark.createDataFrame([], _MERGED_SCHEMA)
+        merged = self.spark.read.schema(_MERGED_SCHEMA).parquet(*paths)
+        if file_names is not None:
+            merged = merged.where(F.col("file_name").isin(file_names))
+        return merged
 
     def _commit(self, version: int, totals: DataFrame, merged: DataFrame | None) -> None:
         tag = f"{version:010d}-{uuid.uuid4().hex}"
@@ -86,7 +96,7 @@ class TotalsTable:
         merged_path = None
         if merged is not None:
             merged_path = f"{self.root}/merged/{tag}"
-            merged.write.parquet(merged_path)
+            merged.select("line_id", "file_name").write.partitionBy("file_name").parquet(merged_path)
         commit = self.spark.createDataFrame([(version, totals_path, merged_path)], _COMMITS_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self._commits)
 
@@ -105,7 +115,10 @@ class TotalsTable:
         current = self.version()
         if current is None:
             raise RuntimeError(f"create the totals table under {self.root} first")
-        fresh = parse_good_lines(lines).join(self.merged_line_ids(), "line_id", "left_anti")
+        # The files a batch comes from: a handful of names, one per landed file.
+        file_names = [r[0] for r in lines.select("file_name").distinct().collect()]
+        history = self.merged_line_ids(file_names).select("line_id")
+        fresh = parse_good_lines(lines, keep=("line_id", "file_name")).join(history, "line_id", "left_anti")
         saved_ids = f"{self.root}/staging/{uuid.uuid4().hex}"
         fresh.write.parquet(saved_ids)
         batch = self.spark.read.parquet(saved_ids)
@@ -115,5 +128,5 @@ class TotalsTable:
         old = self.read().withColumnRenamed("amt", "old_amt")
         merged = (old.join(delta, on=COMMITTEE_KEY, how="full_outer")
                   .select(*COMMITTEE_KEY, add_nullable(F.col("old_amt"), F.col("new_amt")).alias("amt")))
-        self._commit(current + 1, merged, batch.select("line_id"))
+        self._commit(current + 1, merged, batch.select("line_id", "file_name"))
         return True
