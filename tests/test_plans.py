@@ -60,3 +60,13 @@ def test_scale_settings_follow_input_size(spark, data_dir):
         for key in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"):
             spark.conf.unset(key)
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_tolerant_linkage_forms_pairs_only_by_equi_joins(spark, data_dir):
+    from moneyvote.plans import linkage
+    pipe = ElectionPipeline.from_tables(spark, f"{data_dir}/sf0.001")
+    funded = pipe.current.join(pipe.candidate_totals.select("cand_id", "cand_election_yr"),
+                               ["cand_id", "cand_election_yr"], "left_semi")
+    plan = plan_of(linkage.fuzzy_linkage(funded, pipe.house_clean, pipe.senate_clean, pipe.president_clean))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan
