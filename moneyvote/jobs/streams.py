@@ -11,17 +11,12 @@ from pyspark.sql import types as T
 
 from moneyvote.plans import finance
 from moneyvote.plans.candidates import current_candidates
-from moneyvote.sources import schemas
 from moneyvote.sources.storage import new_run_dir
-from moneyvote.sources.tables import BULK_LINES, CONTRIBUTIONS, Tables, table_path
+from moneyvote.sources.tables import BULK_LINES, CONTRIBUTIONS, KNOWN_SCHEMAS, Tables, table_path
 from moneyvote.streaming import totals as st
 
-LINE_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("line", T.StringType()),
-])
-CONTRIBUTIONS_SCHEMA = schemas.struct_of(schemas.CONTRIBUTION_FIELDS, with_file_year=True)
+LINE_SCHEMA = KNOWN_SCHEMAS[BULK_LINES]
+CONTRIBUTIONS_SCHEMA = KNOWN_SCHEMAS[CONTRIBUTIONS]
 PARSED_LINES_SCHEMA = T.StructType([T.StructField("line_id", T.LongType())] + CONTRIBUTIONS_SCHEMA.fields)
 
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from moneyvote.sources import schemas
 
 CONTRIBUTIONS = "contributions"
 BULK_LINES = "bulk_lines"
@@ -19,6 +22,21 @@ ALL_TABLES = (CONTRIBUTIONS, BULK_LINES, CANDIDATES, COMMITTEE_LINKS,
               HOUSE_RESULTS, SENATE_RESULTS, PRESIDENT_RESULTS)
 
 
+# Fixed layouts of the bulk tables. Giving the reader the schema skips reading
+# Parquet footers to infer it; result tables keep whatever columns they carry,
+# so their schema is read from the files.
+KNOWN_SCHEMAS = {
+    CONTRIBUTIONS: schemas.struct_of(schemas.CONTRIBUTION_FIELDS, with_file_year=True),
+    CANDIDATES: schemas.struct_of(schemas.CANDIDATE_FIELDS, with_file_year=True),
+    COMMITTEE_LINKS: schemas.struct_of(schemas.LINKAGE_FIELDS, with_file_year=True),
+    BULK_LINES: T.StructType([
+        T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()), T.StructField("received_at", T.TimestampType()),
+        T.StructField("line", T.StringType()),
+    ]),
+}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -26,7 +44,9 @@ def table_path(root: str, name: str) -> str:
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table. Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(root, name))
+    schema = KNOWN_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 @dataclass(frozen=True)
