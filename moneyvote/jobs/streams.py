@@ -30,7 +30,7 @@ def committee_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "committee_totals_stream")
     q = st.run_totals_stream(st.committee_totals_stream(_contributions_stream(spark, root)), out)
     q.awaitTermination()
-    return st.latest_snapshot(spark, out)
+    return st.latest_snapshot(spark, out, "cmte_id string, file_yr string, amt bigint")
 
 
 def candidate_totals_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def candidate_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     links = spark.read.parquet(f"{out}/links")
     q = st.run_candidate_totals_stream(_contributions_stream(spark, root), links, out)
     q.awaitTermination()
-    return st.latest_snapshot(spark, out)
+    return st.latest_snapshot(spark, out, "cand_id string, cand_election_yr string, amt bigint")
 
 
 def contribution_lines_stream(spark: SparkSession, root: str) -> DataFrame:

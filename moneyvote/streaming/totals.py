@@ -80,13 +80,19 @@ def _publish_snapshots(out: str):
     return publish
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed totals snapshot written by a totals stream."""
+def latest_snapshot(spark: SparkSession, out: str, empty_schema: str | None = None) -> DataFrame:
+    """The newest committed totals snapshot written by a totals stream.
+
+    Before any micro-batch has run there is no snapshot: with ``empty_schema``
+    an empty table of that schema is returned, otherwise an error is raised.
+    """
     for name in reversed(list_children(spark, f"{out}/snapshots")):
         if name.startswith("batch="):
             path = _committed_snapshot(spark, out, int(name.split("=", 1)[1]))
             if path is not None:
                 return spark.read.parquet(path)
+    if empty_schema is not None:
+        return spark.createDataFrame([], empty_schema)
     raise RuntimeError(f"no committed snapshot under {out}")
 
 

@@ -135,3 +135,12 @@ def test_merge_lines_adds_once(spark, tables, scratch):
     parsed = parse_good_lines(t.bulk_lines).drop("line_id")
     expected = finance.committee_totals(t.contributions.unionByName(parsed))
     assert rows_of(table.read()) == rows_of(expected)
+
+
+def test_totals_stream_before_any_batch_is_empty(spark, tables, scratch):
+    landing = f"{scratch}/empty"
+    os.makedirs(landing)
+    stream = st.read_stream(spark, landing, tables.contributions.schema)
+    st.run_totals_stream(st.committee_totals_stream(stream), f"{scratch}/out").awaitTermination()
+    snap = st.latest_snapshot(spark, f"{scratch}/out", "cmte_id string, file_yr string, amt bigint")
+    assert snap.count() == 0 and snap.columns == ["cmte_id", "file_yr", "amt"]
