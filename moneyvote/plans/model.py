@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from moneyvote.plans.finance import CANDIDATE_KEY, MONEY_RACE
 
 FEATURES = ["money_share", "is_house", "is_senate"]
+OUTPUT_SCHEMA = ("cand_office string, cand_id string, cand_election_yr string, money_share double, "
+                 "won int, p_win double, intercept double, share_coefficient double")
 
 
 def money_shares(finances: DataFrame) -> DataFrame:
@@ -70,6 +72,9 @@ def money_win_model(combined_reports: DataFrame, finances: DataFrame) -> DataFra
     probability, and the fitted intercept and share coefficient.
     """
     obs = observations(combined_reports, finances)
+    if obs.isEmpty():
+        # Nothing matched: no model to fit, and no observation to score.
+        return obs.sparkSession.createDataFrame([], OUTPUT_SCHEMA)
     model = fit(obs)
     coef = model.coefficients.toArray().tolist()
     return (predict(model, obs)

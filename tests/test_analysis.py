@@ -58,3 +58,13 @@ def test_fuzzy_linkage_equals_brute_force(spark):
                                                                           "cand_last_name")).collect()}
     assert got == {("A1", "PAT ONEIL JR.", "normalized", True), ("A2", "JO SMITH-JONES", "hyphen_part", True),
                    ("A3", "ANA IBÁÑEX", "normalized", True), ("A6", "LEE MOORE", "normalized", False)}
+
+
+def test_money_model_without_matches_is_empty(spark):
+    cols = "cand_office string, cand_id string, cand_election_yr string, amt bigint, votes bigint, " \
+           "is_winner int, is_max int"
+    combined = spark.createDataFrame([], cols)
+    finances = spark.createDataFrame([], "cand_id string, cand_election_yr string, cand_office string, "
+                                         "cand_office_st string, cand_office_district string, amt bigint")
+    out = model.money_win_model(combined, finances)
+    assert out.count() == 0 and "p_win" in out.columns
