@@ -67,7 +67,14 @@ def uppercase_columns(df: DataFrame) -> DataFrame:
 
 
 def all_not_null(cols: Iterable[Column | str]) -> Column:
-    """True when every column is non-NULL."""
+    """True when every column is non-NULL.
+
+    Column names become one SQL predicate, built in a single call rather than
+    one call per column and operator.
+    """
+    cols = list(cols)
+    if cols and all(isinstance(c, str) for c in cols):
+        return F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
     expr = F.lit(True)
     for c in cols:
         expr = expr & as_column(c).isNotNull()
