@@ -66,3 +66,20 @@ def test_tables_are_written_and_returned(spark, data_dir, local_root):
         table = os.path.join(folder, prefix.rstrip("-"))
         assert os.path.exists(os.path.join(table, "_SUCCESS"))
         assert df.count() == spark.read.parquet(table).count()
+
+
+def test_command_line_writes_reports(spark, data_dir, scratch, capsys):
+    from moneyvote.__main__ import main
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.files.maxPartitionBytes")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        main(["reports", "--tables", f"{data_dir}/sf0.001", "--out", f"{scratch}/cli"])
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert {"house_report.csv", "senate_report.csv", "president_report.csv"} <= set(os.listdir(f"{scratch}/cli"))
+    assert "office H" in capsys.readouterr().out
