@@ -123,3 +123,15 @@ def test_reports_from_raw_files(spark, scratch):
     assert saved["S"].first()["is_winner"] == 1
     assert saved["P"].count() == 0
     assert os.path.isdir(f"{scratch}/out/house_report.csv")
+
+
+def test_line_split_writes_both_kinds_in_one_pass(spark, data_dir, scratch):
+    from moneyvote.jobs.ingest import good_contribution_lines, quarantine_lines
+    from moneyvote.sources.lines import parse_good_lines, quarantine
+    from moneyvote.sources.tables import Tables
+    lines = Tables(spark, f"{data_dir}/odd").bulk_lines
+    bad = quarantine_lines(lines, f"{scratch}/split")
+    assert rows_of(bad) == rows_of(quarantine(lines))
+    good = good_contribution_lines(f"{scratch}/split", spark)
+    assert rows_of(good) == rows_of(parse_good_lines(lines))
+    assert good.count() + bad.count() == lines.count()
