@@ -7,7 +7,6 @@ returns the final table it maintained.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from moneyvote.plans import finance
 from moneyvote.plans.candidates import current_candidates
@@ -17,7 +16,6 @@ from moneyvote.streaming import totals as st
 
 LINE_SCHEMA = KNOWN_SCHEMAS[BULK_LINES]
 CONTRIBUTIONS_SCHEMA = KNOWN_SCHEMAS[CONTRIBUTIONS]
-PARSED_LINES_SCHEMA = T.StructType([T.StructField("line_id", T.LongType())] + CONTRIBUTIONS_SCHEMA.fields)
 
 
 def _contributions_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +49,5 @@ def contribution_lines_stream(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines parsed as they arrive: good lines to contributions, bad to quarantine."""
     folder = new_run_dir(spark, "contribution_lines_stream")
     lines = st.read_stream(spark, st.stream_source(table_path(root, BULK_LINES)), LINE_SCHEMA)
-    for q in st.ingest_lines(lines, f"{folder}/contributions", f"{folder}/quarantine",
-                             f"{folder}/_checkpoints"):
-        q.awaitTermination()
-    return st.read_sink(spark, f"{folder}/contributions", PARSED_LINES_SCHEMA)
+    st.ingest_lines(lines, f"{folder}/lines", f"{folder}/_checkpoint").awaitTermination()
+    return st.read_ingested(spark, f"{folder}/lines")

@@ -20,7 +20,8 @@ write; a stopped write leaves an attempt without ``_SUCCESS`` that readers skip.
 
 Line ingestion writes through Spark's file sink, which is exactly-once by
 itself: a restarted query never writes a committed batch twice, and readers of
-the sink folder see only committed files.
+the sink folder see only committed files. Good and bad lines go to two
+partitions of one sink, so each line is read, checked and parsed once.
 """
 
 from __future__ import annotations
@@ -35,10 +36,19 @@ from pyspark.sql import types as T
 from moneyvote.plans.finance import CANDIDATE_KEY, COMMITTEE_KEY, sum_money
 from moneyvote.plans.finance import committee_totals as finance_committee_totals
 from moneyvote.streaming.merge import add_nullable
-from moneyvote.sources.lines import parse_lines, with_reason
+from moneyvote.sources import schemas
+from moneyvote.sources.lines import KIND_GOOD, bad_of_split, good_of_split, split_lines
 from moneyvote.sources.storage import is_complete, list_children, path_exists
 
 
+# Layout of the ingestion sink: split_lines columns, partitioned by kind.
+_INGESTED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
+     T.StructField("line_no", T.LongType()), T.StructField("reason", T.StringType())]
+    + schemas.CONTRIBUTIONS.fields
+    + [T.StructField(schemas.FILE_YEAR, T.StringType()), T.StructField("kind", T.StringType())])
+
+
 def stream_source(path: str) -> str:
     """A pattern a file stream can watch that matches exactly ``path``.
 
@@ -177,27 +187,36 @@ def run_candidate_totals_stream(contributions: DataFrame, links: DataFrame, out:
     return writer.start()
 
 
-def ingest_lines(lines: DataFrame, contributions_out: str, quarantine_out: str,
-                 checkpoint_root: str, available_now: bool = True) -> list:
-    """Start the two exactly-once file-sink queries of line ingestion.
+def ingest_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Start exactly-once ingestion of raw lines into ``out``.
+
+    One file-sink query checks and parses each line once
+    (:func:`moneyvote.sources.lines.split_lines`) and writes it partitioned by
+    ``kind``: parsed good lines under ``kind=contributions``, bad lines with
+    their reason under ``kind=quarantine``. The file sink commits each
+    micro-batch in its metadata log, so a restarted query never writes a batch
+    twice; read the results with :func:`read_ingested`. Returns the query.
+    """
+    writer = (split_lines(lines).writeStream.format("parquet").outputMode("append")
+              .partitionBy("kind")
+              .option("path", out)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_ingested(spark: SparkSession, out: str, kind: str = KIND_GOOD) -> DataFrame:
+    """Committed rows of one kind written by :func:`ingest_lines`.
 
-    Good lines are parsed and appended to ``contributions_out`` (with
-    ``line_id``); bad lines with their reason go to ``quarantine_out``.
-    Returns the two streaming queries.
+    The sink folder is read as a whole (so only files in its commit log are
+    seen) and pruned to the ``kind`` partition.
     """
-    checked = with_reason(lines)
-    good = parse_lines(checked.where(F.col("reason").isNull()).drop("reason"))
-    bad = checked.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
-    queries = []
-    for name, df, out in (("contributions", good, contributions_out),
-                          ("quarantine", bad, quarantine_out)):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("path", out)
-                  .option("checkpointLocation", f"{checkpoint_root}/{name}"))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
-    return queries
+    if not path_exists(spark, out):
+        empty = spark.createDataFrame([], _INGESTED_SCHEMA)
+        return good_of_split(empty) if kind == KIND_GOOD else bad_of_split(empty)
+    split = spark.read.schema(_INGESTED_SCHEMA).parquet(out)
+    return good_of_split(split) if kind == KIND_GOOD else bad_of_split(split)
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -84,17 +84,19 @@ def test_line_ingestion_is_exactly_once(spark, tables, scratch):
 
     def run():
         stream = st.read_stream(spark, landing, schema, {"recursiveFileLookup": "true"})
-        for q in st.ingest_lines(stream, f"{scratch}/contrib", f"{scratch}/bad", f"{scratch}/ck"):
-            q.awaitTermination()
+        st.ingest_lines(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
 
     run()
     lines.where("line_no % 2 = 1").write.parquet(f"{landing}/b")
     run()
     run()
-    got = spark.read.parquet(f"{scratch}/contrib")
-    bad = spark.read.parquet(f"{scratch}/bad")
+    got = st.read_ingested(spark, f"{scratch}/out", "contributions")
+    bad = st.read_ingested(spark, f"{scratch}/out", "quarantine")
     assert got.count() + bad.count() == lines.count()
     assert got.select("line_id").distinct().count() == got.count()
+    from moneyvote.sources.lines import parse_good_lines, quarantine
+    assert rows_of(got) == rows_of(parse_good_lines(lines))
+    assert rows_of(bad) == rows_of(quarantine(lines))
 
 
 def test_staged_totals_resume_after_every_stage(spark, tables, scratch):
