@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneyvote.plans.finance import COMMITTEE_KEY, committee_totals
-from moneyvote.sources.lines import parse_good_lines
+from moneyvote.sources.lines import KIND_GOOD, split_lines
 from moneyvote.sources.storage import path_exists
 
 _COMMITS_SCHEMA = "version long, totals_path string, merged_path string"
@@ -118,10 +118,14 @@ class TotalsTable:
         # The files a batch comes from: a handful of names, one per landed file.
         file_names = [r[0] for r in lines.select("file_name").distinct().collect()]
         history = self.merged_line_ids(file_names).select("line_id")
-        fresh = parse_good_lines(lines, keep=("line_id", "file_name")).join(history, "line_id", "left_anti")
-        saved_ids = f"{self.root}/staging/{uuid.uuid4().hex}"
-        fresh.write.parquet(saved_ids)
-        batch = self.spark.read.parquet(saved_ids)
+        # Each line is checked and parsed once, in the write of the staged batch;
+        # the lines not merged before are saved once more, so the anti-join
+        # with the history runs once.
+        staged = f"{self.root}/staging/{uuid.uuid4().hex}"
+        split_lines(lines).write.partitionBy("kind").parquet(f"{staged}/split")
+        good = self.spark.read.parquet(f"{staged}/split").where(F.col("kind") == KIND_GOOD)
+        good.join(history, "line_id", "left_anti").write.parquet(f"{staged}/fresh")
+        batch = self.spark.read.parquet(f"{staged}/fresh")
         if batch.isEmpty():
             return False
         delta = committee_totals(batch).withColumnRenamed("amt", "new_amt")
