@@ -217,10 +217,3 @@ def read_ingested(spark: SparkSession, out: str, kind: str = KIND_GOOD) -> DataF
         return good_of_split(empty) if kind == KIND_GOOD else bad_of_split(empty)
     split = spark.read.schema(_INGESTED_SCHEMA).parquet(out)
     return good_of_split(split) if kind == KIND_GOOD else bad_of_split(split)
-
-
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Committed rows of a file sink folder (empty when nothing was written yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
