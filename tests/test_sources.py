@@ -135,3 +135,14 @@ def test_line_split_writes_both_kinds_in_one_pass(spark, data_dir, scratch):
     good = good_contribution_lines(f"{scratch}/split", spark)
     assert rows_of(good) == rows_of(parse_good_lines(lines))
     assert good.count() + bad.count() == lines.count()
+
+
+def test_union_cycles_keeps_duplicates_and_office_tag(spark):
+    from moneyvote.sources.files import tag_office, union_cycles
+    a = spark.createDataFrame([("C1", 5)], "cmte_id string, amt int")
+    b = spark.createDataFrame([(5, "C1")], "amt int, cmte_id string")
+    out = union_cycles([a, b, a])
+    assert rows_of(out) == [("C1", 5)] * 3
+    assert tag_office(a, "H").columns == ["cmte_id", "amt", "cand_office"]
+    with pytest.raises(ValueError):
+        union_cycles([])
