@@ -36,7 +36,7 @@ from moneyvote.llm.words import Texts, slices
 
 PHRASE = 50
 ANCHOR = 8
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
