@@ -26,6 +26,7 @@ ANCHORS = ("the", "a", "an", "of", "and", "to", "in", "is", "was", "that", "for"
            "le", "les", "et", "des", "une", "du", "est",
            "el", "los", "las", "una", "que", "y", "en", "la", "de", "un")
 CHAIN = 2
+RANGES_PER_PARTITION = 4
 
 
 def with_signatures(df: DataFrame, text: str, name: str, anchors: tuple[str, ...] = ANCHORS,
@@ -82,7 +83,7 @@ def with_next_text(docs: DataFrame, spots: str = "spots") -> DataFrame:
     """doc_id, text and its signatures with those of the next document, by ascending ``doc_id``.
 
     The last document is followed by the first; a null ``doc_id`` comes before all. The
-    order is cut into ranges of about equal counts, as many as shuffle partitions, and the
+    order is cut into ranges of about equal counts, a few for each shuffle partition, and the
     first document of each range also ends the range before, so every pair of neighbours
     meets in one range and none is too large for a task.
     """
@@ -91,7 +92,8 @@ def with_next_text(docs: DataFrame, spots: str = "spots") -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "place", F.coalesce("doc_id", lowest))
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    steps = [k / count for k in range(1, count)] or [0.5]
+    ranges = RANGES_PER_PARTITION * count
+    steps = [k / ranges for k in range(1, ranges)]
     cuts = rows.agg(F.percentile_approx("place", steps)).first()[0] or []
 
     def below(limits: list[int]) -> Column:
