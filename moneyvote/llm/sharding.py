@@ -21,6 +21,7 @@ SHARDS = 8
 ROUNDS = 6
 SLACK = 0.05  # how far a shard may exceed its share while documents still move
 LARGE = 0.05  # share of a shard from which a group waits for smaller ones
+TOGETHER = 1000  # rows of a group that may be placed one after the other
 RANGES = 4096
 
 
@@ -35,7 +36,7 @@ def _by_shard(df: DataFrame, shards: int, column: str = "shard") -> list[int]:
 
 
 def propagate(linked: DataFrame, fixed: list[int], shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """Move rows (row_key, group, shard) towards their group's fullest shard, under quotas.
+    """Move rows (row_key, group, order, shard) towards their group's fullest shard, under quotas.
 
     ``fixed`` is the number of rows of each shard that take no part.
     """
@@ -61,20 +62,20 @@ def propagate(linked: DataFrame, fixed: list[int], shards: int, rounds: int = RO
                 room -= into
         allowed = F.when(F.col("large"), _of(F.col("goal"), quota[True])).otherwise(_of(F.col("goal"), quota[False]))
         lot = F.pmod(F.xxhash64("row_key", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        linked = saved(wish.select("row_key", "group", F.when(lot < allowed, F.col("goal"))
+        linked = saved(wish.select("row_key", "group", "order", F.when(lot < allowed, F.col("goal"))
                                    .otherwise(F.col("shard")).alias("shard")), "shard-moves")
     return linked
 
 
 def _placed(rows: DataFrame, shards: int) -> DataFrame:
-    """Give every row (shard, single, draw) its final ``shard`` and ``slot``."""
-    spread = F.shiftrightunsigned("draw", 52)
+    """Give every row (shard, single, order, draw) its final ``shard`` and ``slot``."""
+    spread = F.shiftrightunsigned("order", 52)
     rows = saved(rows.withColumn("range", spread), "shard-rows")
     sizes = rows.groupBy("shard", "single", "range").count()
     # At most RANGES * 2 rows a shard: where each range begins within its shard.
     begins = sizes.withColumn("begin", F.sum("count").over(
         Window.partitionBy("shard").orderBy("single", "range")) - F.col("count")).drop("count")
-    place = F.row_number().over(Window.partitionBy("shard", "single", "range").orderBy("draw", "doc_id")) - 1
+    place = F.row_number().over(Window.partitionBy("shard", "single", "range").orderBy("order", "draw", "doc_id")) - 1
     rows = rows.withColumn("place", place).join(begins, ["shard", "single", "range"])
 
     held = _by_shard(rows.select("shard"), shards)
@@ -107,11 +108,13 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("group"), F.xxhash64("doc_id", F.lit(1)).alias("draw")), "shard-sizes")
     start = F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int")
-    groups = sized.groupBy("group").count().where("count > 1").select("group")
-    linked = saved(sized.join(groups, "group").select(F.col("draw").alias("row_key"), "group", start.alias("shard")), "shard-moves")
+    groups = sized.groupBy("group").count().where("count > 1")
+    # Members of a group stand together, so that leaving rows leave together; large groups are spread.
+    order = F.when(F.col("count") > TOGETHER, F.col("draw")).otherwise(F.xxhash64("group"))
+    linked = saved(sized.join(groups, "group").select(F.col("draw").alias("row_key"), "group", order.alias("order"), start.alias("shard")), "shard-moves")
     fixed = [a - b for a, b in zip(_by_shard(sized.select(start.alias("shard")), shards), _by_shard(linked, shards))]
-    moved = propagate(linked, fixed, shards).groupBy("row_key").agg(F.min("shard").alias("moved"))
+    moved = propagate(linked, fixed, shards).groupBy("row_key").agg(F.min("shard").alias("moved"), F.min("order").alias("order"))
     rows = sized.join(moved, sized["draw"] == moved["row_key"], "left").select(
-        "doc_id", "size", "text_crc32", "draw", F.coalesce("moved", start).alias("shard"),
+        "doc_id", "size", "text_crc32", "draw", F.coalesce("order", "draw").alias("order"), F.coalesce("moved", start).alias("shard"),
         F.col("moved").isNull().cast("int").alias("single"))
     return _placed(rows, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
