@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from moneyvote.functions.util import as_column
 
 # Optional sign and digits, then an optional '.' fraction that is cut off.
-_LENIENT_INTEGER = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+_LENIENT_INTEGER = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Party codes of the candidate registry and the labels used by result files.
 DEFAULT_PARTY_LABELS = {"DEM": "DEMOCRAT", "REP": "REPUBLICAN"}

@@ -80,3 +80,18 @@ def repeated_contribution_records(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_contributors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct contributors per committee and cycle."""
     return finance.approx_distinct_contributors(Tables(spark, root).contributions)
+
+
+def money_by_contributor_state(spark: SparkSession, root: str) -> DataFrame:
+    """Where each committee's money comes from, by contributor state."""
+    return finance.money_by_contributor_state(Tables(spark, root).contributions)
+
+
+def refund_share_by_committee(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each committee's gross receipts returned as refunds."""
+    return finance.refund_share_by_committee(Tables(spark, root).contributions)
+
+
+def late_filed_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Contributions dated before the cycle of the file that carried them."""
+    return finance.late_filed_contributions(Tables(spark, root).contributions)

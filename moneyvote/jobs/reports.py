@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moneyvote.plans import reports
-from moneyvote.plans.pipeline import ElectionPipeline
+from moneyvote.plans.pipeline import ElectionPipeline, Params
 from moneyvote.sources.files import (read_candidates, read_contributions, read_linkages, read_results,
                                      write_report_csv)
 from moneyvote.sources.storage import new_run_dir
@@ -22,19 +22,24 @@ def _pipeline(spark: SparkSession, root: str) -> ElectionPipeline:
     return ElectionPipeline.from_tables(spark, root)
 
 
+def _all_cycles(spark: SparkSession, root: str) -> ElectionPipeline:
+    """Linkage audits cover every filing cycle; only the reports are limited to some."""
+    return ElectionPipeline.from_tables(spark, root, Params(cycles=None))
+
+
 def match_house(spark: SparkSession, root: str) -> DataFrame:
     """Clean House candidates linked to cleaned House results."""
-    return _pipeline(spark, root).match_house
+    return _all_cycles(spark, root).match_house
 
 
 def match_senate(spark: SparkSession, root: str) -> DataFrame:
     """Clean Senate candidates linked to cleaned Senate results."""
-    return _pipeline(spark, root).match_senate
+    return _all_cycles(spark, root).match_senate
 
 
 def match_president(spark: SparkSession, root: str) -> DataFrame:
     """Clean presidential candidates linked to national totals."""
-    return _pipeline(spark, root).match_president
+    return _all_cycles(spark, root).match_president
 
 
 def save_report(report: DataFrame, folder: str, name: str) -> DataFrame:
@@ -118,7 +123,7 @@ def unmatched_funded_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def unfunded_result_winners(spark: SparkSession, root: str) -> DataFrame:
     """Election winners no funded candidate matched."""
-    p = _pipeline(spark, root)
+    p = _all_cycles(spark, root)
     return reports.unfunded_result_winners(p.current, p.finances, p.house_clean, p.senate_clean,
                                            p.president_clean)
 

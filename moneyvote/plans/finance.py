@@ -129,18 +129,48 @@ def unlinked_money_by_cycle(totals: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def repeated_contribution_records(contributions: DataFrame) -> DataFrame:
-    """Records whose ``sub_id`` occurs more than once, with the money counted twice."""
-    rep = (contributions.groupBy("sub_id")
-           .agg(F.count(F.lit(1)).alias("n_rows"),
-                F.any_value("cmte_id").alias("cmte_id"),
-                F.any_value("file_yr").alias("file_yr"),
-                F.any_value("transaction_amt").alias("transaction_amt"))
+    """Records whose ``sub_id`` occurs more than once, with the money counted twice.
+
+    Rows of one ``sub_id`` are copies, so all columns are keys: counting alone can be
+    hashed, while picking a text value of each group would sort every row.
+    """
+    rep = (contributions.groupBy("sub_id", "cmte_id", "file_yr", "transaction_amt")
+           .agg(F.count(F.lit(1)).alias("n_rows"))
            .where(F.col("n_rows") > 1))
     extra = F.col("transaction_amt").cast("bigint") * (F.col("n_rows") - 1)
     return rep.select("sub_id", "cmte_id", "file_yr", "transaction_amt", "n_rows",
                       extra.alias("extra_amt"))
 
 
+def money_by_contributor_state(contributions: DataFrame) -> DataFrame:
+    """Money per committee, cycle and contributor state; a NULL state is a group of its own."""
+    return contributions.groupBy(*COMMITTEE_KEY, "state").agg(F.sum(F.col("transaction_amt").cast("bigint")).alias("amt"))
+
+
+def refund_share_by_committee(contributions: DataFrame) -> DataFrame:
+    """Gross receipts, refunds (negative amounts) and their ratio per committee and cycle."""
+    amount = F.col("transaction_amt").cast("bigint")
+
+    def total(wanted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(wanted, F.abs(amount))), F.lit(0)).cast("bigint")
+
+    sums = contributions.groupBy(*COMMITTEE_KEY).agg(total(amount > 0).alias("gross_amt"), total(amount < 0).alias("refund_amt"))
+    return sums.withColumn("refund_share", F.try_divide(F.col("refund_amt").cast("double"), F.col("gross_amt").cast("double")))
+
+
+def late_filed_contributions(contributions: DataFrame) -> DataFrame:
+    """Contributions dated before the two years of the cycle whose file carried them.
+
+    Dates are MMDDYYYY or YYYY-MM-DD; rows without a real date or a four-digit cycle are not late.
+    """
+    text = F.trim("transaction_dt")
+    date = F.when(text.rlike(r"^\d{8}\z"), F.try_to_date(text, "MMddyyyy")).when(
+        text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    cycle = F.when(F.col("file_yr").rlike(r"^\d{4}\z"), F.col("file_yr")).try_cast("int")
+    return (contributions.where(F.year(date) < cycle - 1).groupBy(*COMMITTEE_KEY)
+            .agg(F.count(F.lit(1)).alias("n_late"), F.sum(F.col("transaction_amt").cast("bigint")).alias("late_amt")))
+
+
 def contributor_key(name: str = "name", zip_code: str = "zip_code") -> Column:
     """64-bit hash of a contributor: upper-cased trimmed name and 5-digit zip prefix.
 

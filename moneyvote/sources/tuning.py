@@ -6,10 +6,9 @@ before running jobs; the command line does so.
 
 Sizing rules:
 
-* shuffle partitions: input bytes / ``target_partition_bytes`` (at least the
-  cluster's default parallelism), so each reducer handles about one target
-  chunk; adaptive execution then coalesces small partitions and splits skewed
-  ones, so the count is an upper bound, not a fixed layout;
+* shuffle partitions: input bytes / ``target_partition_bytes``, between one and a
+  few times the cluster's default parallelism; adaptive execution then coalesces
+  small partitions and splits skewed ones;
 * ``spark.sql.files.maxPartitionBytes``: the same target, so a scan task reads
   about one chunk of a large Parquet or CSV file;
 * adaptive execution, partition coalescing and skew-join splitting on.
@@ -22,6 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
+WAVES = 4
 
 
 def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
@@ -39,9 +39,13 @@ def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
 
 def shuffle_partitions_for(total_bytes: int, parallelism: int,
                            target_partition_bytes: int = DEFAULT_TARGET_BYTES) -> int:
-    """Partition count giving about ``target_partition_bytes`` per reducer."""
+    """Reducers for a job: by input size for small inputs, by the cluster's cores for large ones.
+
+    Jobs shuffle partial sums, not raw rows, so a few waves of tasks are enough; more
+    partitions would only multiply the blocks that the driver must track.
+    """
     by_size = -(-total_bytes // max(1, target_partition_bytes))
-    return max(parallelism, by_size, 1)
+    return max(parallelism, min(by_size, WAVES * parallelism), 1)
 
 
 def apply_scale_settings(spark: SparkSession, paths: Iterable[str],

@@ -49,7 +49,7 @@ def test_cycle_filter_reaches_the_scan(spark, data_dir):
 
 def test_scale_settings_follow_input_size(spark, data_dir):
     from moneyvote.sources.tuning import apply_scale_settings, shuffle_partitions_for
-    assert shuffle_partitions_for(100 * 2**40, 8000) == 409600
+    assert shuffle_partitions_for(100 * 2**40, 8000) == 4 * 8000
     assert shuffle_partitions_for(10, 8) == 8
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
