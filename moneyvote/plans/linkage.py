@@ -7,9 +7,11 @@ instead, inside the same race block (office, election year, state, numeric
 district, party; President: year only):
 
 1. ``normalized`` - upper case, accents folded, everything but letters removed;
-2. ``hyphen_part`` - each part of a hyphenated or multi-word surname;
+2. ``hyphen_part`` - each part of a hyphenated or multi-word surname, but for
+   particles such as VAN or DE, which many unrelated surnames share;
 3. ``phonetic`` - the Soundex code of the normalised surname, accepted only when
-   the edit distance between the normalised surnames is at most 2.
+   the normalised surnames differ by at most one edit per four letters of the
+   shorter one, and by two at most: a short name says too little to bend.
 
 Each side lists its keys in a small array that is exploded, and the two sides
 are equi-joined on (block, key). There is no cross product: a pair is only
@@ -35,6 +37,13 @@ PLAIN = "AAAAAAAAACCCDEEEEEEEEIIIIIILLLNNNOOOOOOOORRSSSTTUUUUUUUUYYZZZ"
 # Generational suffixes dropped from the end of a ballot name.
 SUFFIXES = ("JR", "SR", "II", "III", "IV", "V")
 
+# Words inside surnames that do not tell families apart.
+PARTICLES = ("VAN", "VON", "DER", "DEN", "DE", "DEL", "DELLA", "DI", "DA", "DOS", "DU",
+             "LA", "LAS", "LE", "LOS", "MC", "MAC", "SAN", "SANTA", "ST", "Y")
+
+LETTERS_PER_EDIT = 4
+MAX_EDITS = 2
+
 METHOD_RANK = {"normalized": 1, "hyphen_part": 2, "phonetic": 3}
 
 
@@ -66,6 +75,7 @@ def surname_keys(surname: Column) -> Column:
     norm = letters_only(fold(surname))
     parts = F.transform(F.split(F.regexp_replace(fold(surname), r"[^A-Z\- ]", ""), r"[\- ]+"),
                         lambda p: F.struct(F.lit("hyphen_part").alias("method"), p.alias("key")))
+    parts = F.filter(parts, lambda s: ~s["key"].isin(list(PARTICLES + SUFFIXES)))
     whole = F.array(F.struct(F.lit("normalized").alias("method"), norm.alias("key")),
                     F.struct(F.lit("phonetic").alias("method"),
                              F.when(norm != "", F.soundex(norm)).alias("key")))
@@ -102,8 +112,10 @@ def fuzzy_match(candidates: DataFrame, results: DataFrame, block: list[tuple[str
         "c.cand_office", "c.cand_id", "c.cand_election_yr", "r.candidate", "r.is_winner",
         rank.alias("rank"),
         F.levenshtein(F.col("c.c_norm"), F.col("r.r_norm")).alias("distance"),
+        F.least(F.length("c.c_norm"), F.length("r.r_norm")).alias("letters"),
         (F.col("c.last_name") == F.col("r.cand_last_name")).alias("exact"))
-    pairs = pairs.where((F.col("rank") != METHOD_RANK["phonetic"]) | (F.col("distance") <= 2))
+    allowed = F.least(F.lit(MAX_EDITS), F.floor(F.col("letters") / LETTERS_PER_EDIT))
+    pairs = pairs.where((F.col("rank") != METHOD_RANK["phonetic"]) | (F.col("distance") <= allowed))
     who = Window.partitionBy("cand_office", "cand_id", "cand_election_yr")
     best = (pairs.withColumn("best", F.min("rank").over(who))
             .withColumn("recovered", ~F.coalesce(F.max(F.col("exact").cast("int")).over(who) == 1, F.lit(False)))

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from moneyvote.functions.values import lenient_integer
-from moneyvote.plans.linkage import ACCENTED, METHOD_RANK, PLAIN, SUFFIXES, fuzzy_linkage
+from moneyvote.plans.linkage import (ACCENTED, METHOD_RANK, PARTICLES, PLAIN, SUFFIXES, fuzzy_linkage,
+                                     fuzzy_match, inverted_surname as inverted_surname_column)
 from moneyvote.plans.pipeline import ElectionPipeline
 
 _FOLD = str.maketrans(ACCENTED, PLAIN)
@@ -53,7 +56,8 @@ def levenshtein(a, b):
 
 def keys(surname):
     norm = letters(fold(surname))
-    parts = [p for p in re.split(r"[\- ]+", re.sub(r"[^A-Z\- ]", "", fold(surname))) if p]
+    parts = [p for p in re.split(r"[\- ]+", re.sub(r"[^A-Z\- ]", "", fold(surname)))
+             if p and p not in PARTICLES + SUFFIXES]
     out = {("normalized", norm), ("phonetic", soundex(norm))} | {("hyphen_part", p) for p in parts}
     return {(m, k) for m, k in out if k}
 
@@ -83,7 +87,7 @@ def brute_force(cands, results, block, surname_of):
                 continue
             rn = letters(rs)
             dist = levenshtein(cn, rn)
-            methods = {m for m, k in ck & keys(rs) if m != "phonetic" or dist <= 2}
+            methods = {m for m, k in ck & keys(rs) if m != "phonetic" or dist <= min(2, min(len(cn), len(rn)) // 4)}
             if methods:
                 pairs.append((min(METHOD_RANK[m] for m in methods), r, dist, c["last_name"] == r["cand_last_name"]))
         if pairs:
@@ -119,3 +123,28 @@ def test_fuzzy_linkage_matches_brute_force(spark, data_dir):
                           [("cand_election_yr", "year"), ("cand_office", "cand_office")], inverted_surname))
     assert got == want
     assert any(row[-1] for row in got)
+
+
+@pytest.mark.parametrize("registered, ballot, same", [
+    # Made-up pairs, judged by hand.
+    ("LOW", "LEE, BO", False),
+    ("LAW", "LEE, BO", False),
+    ("VAN HOLLEN", "VAN BUREN, M", False),
+    ("DE LEON", "DE LA CRUZ, R", False),
+    ("SMITH JR", "JONES JR, A", False),
+    ("VAN HOLLEN", "HOLLEN, C", True),
+    ("O'NEIL", "ONEIL, T", True),
+    ("SMITH-JONES", "JONES, A", True),
+    ("PETERSEN", "PETERSON, K", True),
+    ("IBÁÑEZ", "IBANEZ, L", True),
+    ("LEE", "LEE, BO", True),
+])
+def test_hand_labelled_surnames(spark, registered, ballot, same):
+    funded = spark.createDataFrame([("P", "P1", "2016", registered)],
+                                   "cand_office string, cand_id string, cand_election_yr string, last_name string")
+    results = spark.createDataFrame([("P", "2016", ballot, ballot.split(",")[0], 1)],
+                                    "cand_office string, year string, candidate string, "
+                                    "cand_last_name string, is_winner int")
+    found = fuzzy_match(funded, results, [("cand_office", "cand_office"), ("cand_election_yr", "year")],
+                        inverted_surname_column(results["candidate"]))
+    assert (found.count() == 1) == same
