@@ -2,15 +2,15 @@
 
 Stages, in order: contributions, committee totals, linked committees, linked
 money, candidate totals. Each is written as Parquet into its own attempt folder
-``<folder>/<stage>/attempt-<id>``; an attempt counts only once Spark has
+``<folder>/<run>/<stage>/attempt-<id>``; an attempt counts only once Spark has
 committed it (its ``_SUCCESS`` marker exists), so a partly written stage is
 never read. Nothing is ever deleted: a stopped attempt is simply ignored and a
 new attempt is written next to it.
 
-By default every stage is recomputed from the sources, so new contribution data
-is never ignored. With ``resume=True`` a stage that has a committed attempt is
-read back instead of recomputed, and only the stages after the last complete one
-run again.
+Each run has a name, such as its date. A new run recomputes every stage from the
+sources, so new contribution data is never ignored. With ``resume=True`` the named
+run goes on: a stage that it committed is read back, and only the stages after the
+last complete one run again. Stages of other runs are never read.
 """
 
 from __future__ import annotations
@@ -49,17 +49,24 @@ def complete_attempt(spark: SparkSession, folder: str, stage: str) -> str | None
 
 
 def candidate_totals_staged(spark: SparkSession, contributions: DataFrame, links: DataFrame,
-                            candidates: DataFrame, folder: str, resume: bool = False,
+                            candidates: DataFrame, folder: str, run: str, resume: bool = False,
                             stop_after: str | None = None) -> DataFrame:
-    """Candidate totals computed through saved stages under ``folder``.
+    """Candidate totals computed through the saved stages of ``run`` under ``folder``.
 
+    Starting a run under a name already used raises ``ValueError``: its stages may
+    come from other data.
     ``stop_after`` names a stage after whose save the run stops with
     :class:`StageStopped` (used to exercise resuming).
     """
+    if stop_after is not None and stop_after not in STAGES:
+        raise ValueError(f"unknown stage {stop_after!r}")
+    run_folder = f"{folder}/{run}"
+    if not resume and list_children(spark, run_folder):
+        raise ValueError(f"run {run!r} was started before: resume it, or name a new run")
     saved: dict[str, DataFrame] = {}
 
     def save(stage: str, df: DataFrame) -> DataFrame:
-        path = f"{folder}/{stage}/attempt-{uuid.uuid4().hex}"
+        path = f"{run_folder}/{stage}/attempt-{uuid.uuid4().hex}"
         if stage == "contributions":
             write_checkpoint(df, path, partition_by=[schemas.FILE_YEAR])
             out = read_checkpoint(spark, path, _CONTRIBUTIONS_SCHEMA)
@@ -82,7 +89,7 @@ def candidate_totals_staged(spark: SparkSession, contributions: DataFrame, links
     def stage(name: str) -> DataFrame:
         if name in saved:
             return saved[name]
-        done = complete_attempt(spark, folder, name) if resume else None
+        done = complete_attempt(spark, run_folder, name) if resume else None
         if done is not None:
             saved[name] = (read_checkpoint(spark, done, _CONTRIBUTIONS_SCHEMA)
                            if name == "contributions" else read_checkpoint(spark, done))
@@ -90,8 +97,6 @@ def candidate_totals_staged(spark: SparkSession, contributions: DataFrame, links
             saved[name] = save(name, builders[name]())
         return saved[name]
 
-    if stop_after is not None and stop_after not in STAGES:
-        raise ValueError(f"unknown stage {stop_after!r}")
     if not resume:
         # Build every stage in order, so each one is saved even when a later
         # stage would not need it.

@@ -1,17 +1,18 @@
 """A committee-totals table that takes batches of raw filing lines.
 
-The table is versioned on plain Parquet (no table format needed):
+The table is versioned on plain Parquet (no table format needed). Each merge writes
+under a tag of its own:
 
-* ``<root>/versions/<n>-<id>/`` - the full totals (``cmte_id, file_yr, amt``) of
-  version ``n``;
-* ``<root>/merged/<n>-<id>/``   - the ``line_id`` values merged by version ``n``;
-* ``<root>/commits/``           - one small row per committed version, appended
-  *after* both folders above are written.
+* ``<root>/versions/tag=<tag>/`` - the full totals (``cmte_id, file_yr, amt``);
+* ``<root>/merged/tag=<tag>/``   - the ``line_id`` values it merged, by ``file_name``;
+* ``<root>/commits/<n>.json``    - names the tag that became version ``n``, created
+  *after* both folders are written and never overwritten.
 
-The current table is the version with the highest committed number, so a merge
-is all or nothing: a merge that stops before its commit row leaves folders no
-reader ever looks at. A rerun of the same batch finds its ``line_id`` values
-already merged and adds nothing.
+The current table is the version with the highest number, so a merge is all or
+nothing: one that stops before its commit leaves folders no reader ever looks at. A
+rerun of the same batch finds its ``line_id`` values already merged and adds nothing.
+Of two merges that overlap, one gets the next version number; the other starts again
+from that version, so both count once.
 
 Each merge sums only the batch per key (partial aggregation absorbs hot
 committees) and combines it with the current totals by a full outer join on the
@@ -21,6 +22,7 @@ not by the history of contributions.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -29,10 +31,10 @@ from pyspark.sql import functions as F
 
 from moneyvote.plans.finance import COMMITTEE_KEY, committee_totals
 from moneyvote.sources.lines import KIND_GOOD, split_lines
-from moneyvote.sources.storage import path_exists
+from moneyvote.sources.storage import path_exists, write_if_absent
 
-_COMMITS_SCHEMA = "version long, totals_path string, merged_path string"
-_MERGED_SCHEMA = "line_id long, file_name string"
+_COMMITS_SCHEMA = "version long, tag string"
+_MERGED_SCHEMA = "line_id long, tag string, file_name string"
 
 
 def add_nullable(old: Column, new: Column) -> Column:
@@ -47,18 +49,19 @@ class TotalsTable:
     spark: SparkSession
     root: str
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/commits"
+    def _commits(self) -> DataFrame:
+        return self.spark.read.schema(_COMMITS_SCHEMA).json(f"{self.root}/commits")
 
     def _head(self):
-        if not path_exists(self.spark, self._commits):
+        if not path_exists(self.spark, f"{self.root}/commits"):
             return None
-        commits = self.spark.read.schema(_COMMITS_SCHEMA).parquet(self._commits)
         # One aggregate row reaches the driver: the newest commit.
-        row = commits.agg(F.max_by(F.struct("version", "totals_path", "merged_path"),
-                                   "version").alias("c")).first()
-        return None if row is None or row["c"] is None else row["c"]
+        row = self._commits().agg(F.max("version").alias("version"),
+                                  F.max_by("tag", "version").alias("tag")).first()
+        return None if row["version"] is None else row
+
+    def _totals(self, tag: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/versions/tag={tag}")
 
     def version(self) -> int | None:
         head = self._head()
@@ -69,42 +72,31 @@ class TotalsTable:
         head = self._head()
         if head is None:
             raise RuntimeError(f"no committed totals under {self.root}")
-        return self.spark.read.parquet(head["totals_path"])
+        return self._totals(head["tag"])
 
-    def merged_line_ids(self, file_names: list[str] | None = None) -> DataFrame:
-        """``line_id`` values merged by committed versions (``line_id, file_name``).
+    def merged_line_ids(self) -> DataFrame:
+        """The lines merged by committed versions (``line_id, file_name``).
 
-        The merged ids are stored partitioned by ``file_name``; with
-        ``file_names`` only those partitions are read, so checking a batch costs
-        the history of its own files, not of every file ever merged.
+        Folders of merges that never committed have no match among the commits.
         """
-        commits = self.spark.read.schema(_COMMITS_SCHEMA).parquet(self._commits)
-        # One small row per committed merge reaches the driver.
-        paths = [r["merged_path"] for r in commits.where(F.col("merged_path").isNotNull())
-                 .select("merged_path").collect()]
-        if not paths:
-            return self.spark.createDataFrame([], _MERGED_SCHEMA)
-        merged = self.spark.read.schema(_MERGED_SCHEMA).parquet(*paths)
-        if file_names is not None:
-            merged = merged.where(F.col("file_name").isin(file_names))
-        return merged
+        if not path_exists(self.spark, f"{self.root}/merged"):
+            return self.spark.createDataFrame([], "line_id long, file_name string")
+        return (self.spark.read.schema(_MERGED_SCHEMA).parquet(f"{self.root}/merged")
+                .join(self._commits(), "tag", "left_semi").select("line_id", "file_name"))
 
-    def _commit(self, version: int, totals: DataFrame, merged: DataFrame | None) -> None:
-        tag = f"{version:010d}-{uuid.uuid4().hex}"
-        totals_path = f"{self.root}/versions/{tag}"
-        totals.select(*COMMITTEE_KEY, "amt").write.parquet(totals_path)
-        merged_path = None
-        if merged is not None:
-            merged_path = f"{self.root}/merged/{tag}"
-            merged.select("line_id", "file_name").write.partitionBy("file_name").parquet(merged_path)
-        commit = self.spark.createDataFrame([(version, totals_path, merged_path)], _COMMITS_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._commits)
+    def _commit(self, version: int, tag: str) -> bool:
+        """Make the totals written under ``tag`` version ``version``, unless it is taken."""
+        return write_if_absent(self.spark, f"{self.root}/commits/{version:010d}.json",
+                               json.dumps({"version": version, "tag": tag}))
 
     def create(self, totals: DataFrame) -> None:
         """Start the table from existing totals (version 0)."""
-        if self.version() is not None:
-            raise RuntimeError(f"totals table under {self.root} already exists")
-        self._commit(0, totals, None)
+        tag = uuid.uuid4().hex
+        if self.version() is None:
+            totals.select(*COMMITTEE_KEY, "amt").write.parquet(f"{self.root}/versions/tag={tag}")
+            if self._commit(0, tag):
+                return
+        raise RuntimeError(f"totals table under {self.root} already exists")
 
     def merge_lines(self, lines: DataFrame) -> bool:
         """Merge a batch of raw lines; returns False when nothing new was merged.
@@ -112,25 +104,40 @@ class TotalsTable:
         Bad lines (see :mod:`moneyvote.sources.lines`) are skipped; lines
         already merged by an earlier version are skipped too.
         """
-        current = self.version()
-        if current is None:
+        if self.version() is None:
             raise RuntimeError(f"create the totals table under {self.root} first")
-        # The files a batch comes from: a handful of names, one per landed file.
-        file_names = [r[0] for r in lines.select("file_name").distinct().collect()]
-        history = self.merged_line_ids(file_names).select("line_id")
-        # Each line is checked and parsed once, in the write of the staged batch;
-        # the lines not merged before are saved once more, so the anti-join
-        # with the history runs once.
+        # Each line is checked and parsed once, in the write of the staged batch.
         staged = f"{self.root}/staging/{uuid.uuid4().hex}"
-        split_lines(lines).write.partitionBy("kind").parquet(f"{staged}/split")
-        good = self.spark.read.parquet(f"{staged}/split").where(F.col("kind") == KIND_GOOD)
-        good.join(history, "line_id", "left_anti").write.parquet(f"{staged}/fresh")
-        batch = self.spark.read.parquet(f"{staged}/fresh")
+        split_lines(lines).write.partitionBy("kind").parquet(staged)
+        good = self.spark.read.parquet(staged).where(F.col("kind") == KIND_GOOD)
+        merged = self._merge_once(good)
+        while merged is None:  # another merge took the version: go on from its totals
+            merged = self._merge_once(good)
+        return merged
+
+    def _merge_once(self, good: DataFrame) -> bool | None:
+        """Merge what no version has yet; None if another merge took the next version.
+
+        The head is read before the merged lines: a merge that commits in between can
+        only make this one lose the version and start again.
+        """
+        head = self._head()
+        tag = uuid.uuid4().hex
+        # Only the history of the batch's own files can hold its lines.
+        files = good.select("file_name").distinct()
+        history = self.merged_line_ids().alias("m").join(
+            files.alias("f"), F.col("m.file_name").eqNullSafe(F.col("f.file_name")), "left_semi")
+        # The new lines are saved, so the anti-join with the history runs once.
+        fresh = f"{self.root}/staging/{tag}"
+        good.join(history.select("line_id"), "line_id", "left_anti").write.parquet(fresh)
+        batch = self.spark.read.schema(good.schema).parquet(fresh)
         if batch.isEmpty():
             return False
         delta = committee_totals(batch).withColumnRenamed("amt", "new_amt")
-        old = self.read().withColumnRenamed("amt", "old_amt")
-        merged = (old.join(delta, on=COMMITTEE_KEY, how="full_outer")
-                  .select(*COMMITTEE_KEY, add_nullable(F.col("old_amt"), F.col("new_amt")).alias("amt")))
-        self._commit(current + 1, merged, batch.select("line_id", "file_name"))
-        return True
+        old = self._totals(head["tag"]).withColumnRenamed("amt", "old_amt")
+        (old.join(delta, on=COMMITTEE_KEY, how="full_outer")
+         .select(*COMMITTEE_KEY, add_nullable(F.col("old_amt"), F.col("new_amt")).alias("amt"))
+         .write.parquet(f"{self.root}/versions/tag={tag}"))
+        (batch.select("line_id", "file_name").write.partitionBy("file_name")
+         .parquet(f"{self.root}/merged/tag={tag}"))
+        return True if self._commit(int(head["version"]) + 1, tag) else None

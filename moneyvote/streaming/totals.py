@@ -14,9 +14,11 @@ rows to the links first would shuffle a hot committee into one task, so each
 micro-batch is summed per committee first and the per-candidate delta is added
 to the previous snapshot instead.
 
-Snapshots go to ``<out>/snapshots/batch=<n>/attempt-<id>``. A micro-batch that
-finds its snapshot already committed (a replay after a restart) skips the
-write; a stopped write leaves an attempt without ``_SUCCESS`` that readers skip.
+Snapshots go to ``<out>/snapshots/batch=<n>/attempt-<id>``. A stopped write leaves
+an attempt without ``_SUCCESS`` that readers skip. A micro-batch replayed after a
+restart may find its snapshot already committed: the committee stream then writes
+an equal attempt (Spark only keeps the running sums of a batch that was consumed),
+the candidate stream, which holds no such state, skips the write.
 
 Line ingestion writes through Spark's file sink, which is exactly-once by
 itself: a restarted query never writes a committed batch twice, and readers of
@@ -83,9 +85,6 @@ def _committed_snapshot(spark: SparkSession, out: str, batch_id: int) -> str | N
 
 def _publish_snapshots(out: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _committed_snapshot(spark, out, batch_id) is not None:
-            return
         batch.write.parquet(f"{_snapshot_dir(out, batch_id)}/attempt-{uuid.uuid4().hex}")
     return publish
 
@@ -142,13 +141,17 @@ def candidate_totals_delta(batch: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The newest committed snapshot of a batch before ``batch_id``."""
-    for name in reversed(list_children(spark, f"{out}/snapshots")):
-        if name.startswith("batch=") and int(name.split("=", 1)[1]) < batch_id:
-            path = _committed_snapshot(spark, out, int(name.split("=", 1)[1]))
-            if path is not None:
-                return spark.read.parquet(path)
-    return None
+    """The snapshot of the batch before ``batch_id``; None for the first batch.
+
+    Spark starts a batch only after the one before it has ended, so that
+    snapshot exists and no older one has to be looked for.
+    """
+    if batch_id == 0:
+        return None
+    path = _committed_snapshot(spark, out, batch_id - 1)
+    if path is None:
+        raise RuntimeError(f"the snapshot before batch {batch_id} is missing under {out}")
+    return spark.read.parquet(path)
 
 
 def _merge_deltas(out: str, keys: list[str], to_delta):

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from moneyvote.jobs import money, streams
 from moneyvote.plans import finance
 from moneyvote.plans.candidates import current_candidates
 from moneyvote.plans.staged import STAGES, StageStopped, candidate_totals_staged
@@ -102,28 +103,103 @@ def test_line_ingestion_is_exactly_once(spark, tables, scratch):
 def test_staged_totals_resume_after_every_stage(spark, tables, scratch):
     t = tables
     full = rows_of(candidate_totals_staged(spark, t.contributions, t.committee_links, t.candidates,
-                                           f"{scratch}/full"))
+                                           f"{scratch}/runs", "full"))
     for i, stage in enumerate(STAGES):
-        folder = f"{scratch}/stopped-{i}"
+        run = f"stopped-{i}"
         with pytest.raises(StageStopped):
-            candidate_totals_staged(spark, t.contributions, t.committee_links, t.candidates, folder,
-                                    stop_after=stage)
-        resumed = candidate_totals_staged(spark, t.contributions, t.committee_links, t.candidates, folder,
-                                          resume=True)
+            candidate_totals_staged(spark, t.contributions, t.committee_links, t.candidates,
+                                    f"{scratch}/runs", run, stop_after=stage)
+        resumed = candidate_totals_staged(spark, t.contributions, t.committee_links, t.candidates,
+                                          f"{scratch}/runs", run, resume=True)
         assert rows_of(resumed) == full
 
 
 def test_staged_totals_ignore_partial_stage(spark, tables, scratch):
     t = tables
-    folder = f"{scratch}/run"
+    folder = f"{scratch}/runs"
     # A stage folder without a commit marker, as a stopped write leaves it.
-    os.makedirs(f"{folder}/candidate_totals/attempt-partial")
+    os.makedirs(f"{folder}/stopped/candidate_totals/attempt-partial")
     resumed = candidate_totals_staged(spark, t.contributions, t.committee_links, t.candidates, folder,
-                                      resume=True)
+                                      "stopped", resume=True)
     fresh = finance.attribute_money(current_candidates(t.candidates), t.committee_links, t.contributions)
     assert rows_of(resumed) == rows_of(fresh)
 
 
+def test_resumed_run_reads_no_other_runs_stages(spark, tables, scratch):
+    t = tables
+    amount_type = t.contributions.schema["transaction_amt"].dataType
+    newer = t.contributions.withColumn("transaction_amt", F.lit(7).cast(amount_type))
+
+    def totals(contributions, run, **how):
+        return candidate_totals_staged(spark, contributions, t.committee_links, t.candidates, scratch, run, **how)
+
+    old = rows_of(totals(t.contributions, "older"))
+    with pytest.raises(StageStopped):
+        totals(newer, "newer", stop_after="contributions")
+    resumed = rows_of(totals(newer, "newer", resume=True))
+    assert resumed == rows_of(finance.attribute_money(current_candidates(t.candidates), t.committee_links, newer))
+    assert resumed != old
+    with pytest.raises(ValueError):
+        totals(newer, "older")
+
+
+def test_committee_stream_replays_a_published_batch(spark, tables, scratch):
+    """The query stopped after publishing a batch and before Spark noted it as done."""
+    contributions = tables.contributions
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    _land_batches(contributions, landing, 2)
+
+    def run():
+        stream = st.read_stream(spark, landing, contributions.schema,
+                                {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
+        st.run_totals_stream(st.committee_totals_stream(stream), out, ck).awaitTermination()
+
+    run()
+    last = max(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{ck}/commits/{name}"):
+            os.remove(f"{ck}/commits/{name}")
+    _land_batches(contributions, f"{landing}/later", 1)
+    run()
+    expected = finance.committee_totals(contributions.unionByName(contributions))
+    assert rows_of(st.latest_snapshot(spark, out)) == rows_of(expected)
+
+
+@pytest.mark.parametrize("job, batch_job", [
+    (streams.committee_totals_stream, money.committee_totals),
+    (streams.candidate_totals_stream, money.candidate_totals),
+])
+def test_streams_read_contributions_partitioned_by_cycle(spark, tables, data_dir, scratch, job,
+                                                          batch_job):
+    tables.contributions.write.partitionBy("file_yr").parquet(f"{scratch}/contributions.parquet")
+    tables.candidates.write.parquet(f"{scratch}/candidates.parquet")
+    tables.committee_links.write.parquet(f"{scratch}/committee_links.parquet")
+    assert rows_of(job(spark, scratch)) == rows_of(batch_job(spark, f"{data_dir}/odd"))
+
+
+def test_overlapping_merges_both_count_once(spark, tables, scratch):
+    t = tables
+    table = TotalsTable(spark, f"{scratch}/totals")
+    table.create(finance.committee_totals(t.contributions))
+
+    class Overtaken(TotalsTable):
+        """Lets another merge finish just before its own first commit."""
+        waiting = True
+
+        def _commit(self, version, tag):
+            if self.waiting:
+                self.waiting = False
+                assert table.merge_lines(t.bulk_lines.where("line_no % 3 < 2"))
+            return super()._commit(version, tag)
+
+    assert Overtaken(spark, table.root).merge_lines(t.bulk_lines.where("line_no % 3 > 0"))
+    assert table.version() == 2
+    assert not table.merge_lines(t.bulk_lines)
+    from moneyvote.sources.lines import parse_good_lines
+    parsed = parse_good_lines(t.bulk_lines).drop("line_id")
+    assert rows_of(table.read()) == rows_of(finance.committee_totals(t.contributions.unionByName(parsed)))
+
+
 def test_merge_lines_adds_once(spark, tables, scratch):
     t = tables
     table = TotalsTable(spark, f"{scratch}/totals")
