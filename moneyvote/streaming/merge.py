@@ -123,10 +123,11 @@ class TotalsTable:
         """
         head = self._head()
         tag = uuid.uuid4().hex
-        # Only the history of the batch's own files can hold its lines.
-        files = good.select("file_name").distinct()
-        history = self.merged_line_ids().alias("m").join(
-            files.alias("f"), F.col("m.file_name").eqNullSafe(F.col("f.file_name")), "left_semi")
+        # Only the history of the batch's own files can hold its lines. Lines without a
+        # file name come apart, as Spark skips partitions only for a plain equality.
+        merged = self.merged_line_ids()
+        history = merged.join(good.select("file_name").distinct(), "file_name", "left_semi").unionByName(
+            merged.where("file_name is null"))
         # The new lines are saved, so the anti-join with the history runs once.
         fresh = f"{self.root}/staging/{tag}"
         good.join(history.select("line_id"), "line_id", "left_anti").write.parquet(fresh)
