@@ -95,3 +95,35 @@ def refund_share_by_committee(spark: SparkSession, root: str) -> DataFrame:
 def late_filed_contributions(spark: SparkSession, root: str) -> DataFrame:
     """Contributions dated before the cycle of the file that carried them."""
     return finance.late_filed_contributions(Tables(spark, root).contributions)
+
+
+def fundraising_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Money per candidate, election and month, with its running total."""
+    pipe = _pipeline(spark, root)
+    return finance.fundraising_timeline(pipe.linked, pipe.contributions)
+
+
+def home_state_money_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each House and Senate candidate's money given in the state of the race."""
+    pipe = _pipeline(spark, root)
+    return finance.home_state_money_share(pipe.current, pipe.committee_links,
+                                          finance.money_by_contributor_state(pipe.contributions))
+
+
+def top_fundraiser_recount(spark: SparkSession, root: str) -> DataFrame:
+    """Races whose top fundraiser changes without memo entries and copied records.
+
+    The committee totals and the clean registry are saved, as both counts read them.
+    """
+    pipe = _pipeline(spark, root)
+    folder = new_run_dir(spark, "top_fundraiser_recount")
+    totals = pipe.save_stage("committee_totals", finance.recounted_committee_totals(pipe.contributions), folder)
+    current = pipe.save_stage("current_candidates", pipe.current, folder)
+    linked = finance.link_committees(current, pipe.committee_links)
+
+    def top(amounts: DataFrame) -> DataFrame:
+        money = finance.candidate_totals(finance.linked_committee_money(linked, amounts))
+        return finance.top_fundraisers(finance.candidate_finances(current, money))
+
+    return finance.changed_top_fundraisers(top(totals.withColumnRenamed("amt_filed", "amt")),
+                                           top(totals.where("remains").withColumnRenamed("amt_recount", "amt")))

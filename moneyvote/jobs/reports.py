@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moneyvote.plans import reports
+from moneyvote.plans import finance, reports
 from moneyvote.plans.pipeline import ElectionPipeline, Params
 from moneyvote.sources.files import (read_candidates, read_contributions, read_linkages, read_results,
                                      write_report_csv)
@@ -128,6 +128,13 @@ def unfunded_result_winners(spark: SparkSession, root: str) -> DataFrame:
                                            p.president_clean)
 
 
+def winner_fundraising_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Where each election winner stood among the fundraisers of the race."""
+    pipe = _all_cycles(spark, root).with_saved_money(new_run_dir(spark, "winner_fundraising_ranks"))
+    return finance.winner_fundraising_ranks(
+        pipe.top, reports.matched_winners(pipe.match_house, pipe.match_senate, pipe.match_president))
+
+
 def reports_from_files(spark: SparkSession, raw: str, out: str) -> dict[str, DataFrame]:
     """The three reports straight from the raw files in folder ``raw``.
 

@@ -126,8 +126,14 @@ def dropped_result_keys(spark: SparkSession, root: str) -> DataFrame:
     h = results.major_parties_since(results.winners(t.house_results, results.HOUSE))
     s = results.major_parties_since(results.winners(t.senate_results, results.SENATE))
     p = results.major_parties_since(results.president_winners(t.president_results))
-    # The audit layout has no office-name column, so the constant office name
-    # and office code are left out of the audit keys.
-    return (results.dropped_keys(h, "H", ["year", "state_po", "district", "party", "cand_last_name"])
-            .unionByName(results.dropped_keys(s, "S", ["year", "state_po", "party", "cand_last_name"]))
+    # A constant office code, so the presidential key needs no part for it.
+    return (results.dropped_keys(h, "H", results.HOUSE.unique_key)
+            .unionByName(results.dropped_keys(s, "S", results.SENATE.unique_key))
             .unionByName(results.dropped_keys(p, "P", ["year", "party", "cand_last_name"])))
+
+
+def third_party_winners(spark: SparkSession, root: str) -> DataFrame:
+    """Races won by a minor party, which the major-party reports cannot show."""
+    t = Tables(spark, root)
+    return results.third_party_winners(results.house_winners(t.house_results), results.senate_winners(t.senate_results),
+                                       results.president_winners(t.president_results))

@@ -63,17 +63,17 @@ president_winners AS (
     FROM leaders
 )
 SELECT * FROM (
-    SELECT 'H' AS cand_office, year, state_po, district, party, cand_last_name, count(*) AS n_rows
+    SELECT 'H' AS cand_office, year, state_po, office, district, party, cand_last_name, count(*) AS n_rows
     FROM house_winners WHERE party IN ('democrat', 'republican') AND year >= '2008'
-    GROUP BY year, state_po, district, party, cand_last_name
-    HAVING count(*) > 1 OR year IS NULL OR state_po IS NULL OR district IS NULL OR party IS NULL OR cand_last_name IS NULL
+    GROUP BY year, state_po, office, district, party, cand_last_name
+    HAVING count(*) > 1 OR year IS NULL OR state_po IS NULL OR office IS NULL OR district IS NULL OR party IS NULL OR cand_last_name IS NULL
     UNION ALL
-    SELECT 'S', year, state_po, NULL, party, cand_last_name, count(*)
+    SELECT 'S', year, state_po, office, NULL, party, cand_last_name, count(*)
     FROM senate_winners WHERE party IN ('democrat', 'republican') AND year >= '2008'
-    GROUP BY year, state_po, party, cand_last_name
-    HAVING count(*) > 1 OR year IS NULL OR state_po IS NULL OR party IS NULL OR cand_last_name IS NULL
+    GROUP BY year, state_po, office, party, cand_last_name
+    HAVING count(*) > 1 OR year IS NULL OR state_po IS NULL OR office IS NULL OR party IS NULL OR cand_last_name IS NULL
     UNION ALL
-    SELECT 'P', year, NULL, NULL, party, cand_last_name, count(*)
+    SELECT 'P', year, NULL, NULL, NULL, party, cand_last_name, count(*)
     FROM president_winners WHERE party IN ('democrat', 'republican') AND year >= '2008'
     GROUP BY year, party, cand_last_name
     HAVING count(*) > 1 OR year IS NULL OR party IS NULL OR cand_last_name IS NULL

@@ -1,4 +1,4 @@
--- Money per candidate and election.
+-- Money per candidate, election and month, with its running total.
 WITH named AS (
     SELECT cand_id, cand_name, cand_pty_affiliation, cand_election_yr, cand_office_st, cand_office, cand_office_district, cand_ici, cand_status, cand_pcc, cand_st1, cand_st2, cand_city, cand_st, cand_zip, file_yr,
            string_split(cand_name, ',')[2] AS first_name,
@@ -35,44 +35,26 @@ current_cands AS (
                 WHEN cand_pty_affiliation = 'REP' THEN 'REPUBLICAN' ELSE 'NA' END AS party
     FROM latest
 ),
-cmte_totals AS (
-    SELECT cmte_id, file_yr, CAST(sum(transaction_amt) AS BIGINT) AS amt
-    FROM contributions
-    GROUP BY cmte_id, file_yr
-),
 linked AS (
     SELECT c.cand_id, c.cand_election_yr, c.file_yr AS cand_file_yr, l.cmte_id,
            l.file_yr AS link_file_yr, l.linkage_id, l.cmte_dsgn
     FROM current_cands c
     JOIN committee_links l ON c.cand_id = l.cand_id AND c.cand_election_yr = l.cand_election_yr
 ),
-linked_money AS (
-    SELECT k.cand_id, k.cand_election_yr, k.cand_file_yr, k.cmte_id, k.link_file_yr, k.linkage_id, t.amt
-    FROM linked k JOIN cmte_totals t ON k.cmte_id = t.cmte_id AND k.link_file_yr = t.file_yr
-),
-cand_totals AS (
-    SELECT cand_id, cand_election_yr, CAST(sum(amt) AS BIGINT) AS amt
-    FROM linked_money
-    GROUP BY cand_id, cand_election_yr
-),
-finances AS (
-    SELECT c.*, t.amt
-    FROM current_cands c
-    JOIN cand_totals t ON c.cand_id = t.cand_id AND c.cand_election_yr = t.cand_election_yr
-),
-race_max AS (
-    SELECT cand_office_st, cand_office_district, cand_election_yr, cand_office, max(amt) AS max_amt
-    FROM finances
-    WHERE cand_office_st IS NOT NULL AND cand_office_district IS NOT NULL
-      AND cand_election_yr IS NOT NULL AND cand_office IS NOT NULL
-    GROUP BY cand_office_st, cand_office_district, cand_election_yr, cand_office
+dated AS (
+    SELECT cmte_id, file_yr, transaction_amt,
+           CASE WHEN regexp_full_match(trim(transaction_dt), '[0-9]{8}') THEN try_strptime(trim(transaction_dt), '%m%d%Y')
+                WHEN regexp_full_match(trim(transaction_dt), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trim(transaction_dt), '%Y-%m-%d')
+           END AS day
+    FROM contributions
 ),
-top AS (
-    SELECT f.*,
-           CAST(CASE WHEN f.amt IS NOT NULL AND f.amt = r.max_amt THEN 1 ELSE 0 END AS INTEGER) AS is_max
-    FROM finances f
-    LEFT JOIN race_max r
-      ON f.cand_office_st = r.cand_office_st AND f.cand_office_district = r.cand_office_district
-     AND f.cand_election_yr = r.cand_election_yr AND f.cand_office = r.cand_office
+months AS (
+    SELECT k.cand_id, k.cand_election_yr, strftime(d.day, '%Y-%m') AS month,
+           CAST(coalesce(sum(d.transaction_amt), 0) AS BIGINT) AS amt
+    FROM linked k JOIN dated d ON k.cmte_id = d.cmte_id AND k.link_file_yr = d.file_yr
+    GROUP BY ALL
 )
-SELECT * FROM cand_totals
+SELECT m.*, CASE WHEN m.month IS NOT NULL THEN (
+           SELECT CAST(sum(e.amt) AS BIGINT) FROM months e
+           WHERE e.cand_id = m.cand_id AND e.cand_election_yr = m.cand_election_yr AND e.month <= m.month) END AS running_amt
+FROM months m

@@ -1,4 +1,4 @@
--- Money per candidate and election.
+-- Share of each House and Senate candidate's money given in the state of the race.
 WITH named AS (
     SELECT cand_id, cand_name, cand_pty_affiliation, cand_election_yr, cand_office_st, cand_office, cand_office_district, cand_ici, cand_status, cand_pcc, cand_st1, cand_st2, cand_city, cand_st, cand_zip, file_yr,
            string_split(cand_name, ',')[2] AS first_name,
@@ -35,44 +35,19 @@ current_cands AS (
                 WHEN cand_pty_affiliation = 'REP' THEN 'REPUBLICAN' ELSE 'NA' END AS party
     FROM latest
 ),
-cmte_totals AS (
-    SELECT cmte_id, file_yr, CAST(sum(transaction_amt) AS BIGINT) AS amt
-    FROM contributions
-    GROUP BY cmte_id, file_yr
-),
-linked AS (
-    SELECT c.cand_id, c.cand_election_yr, c.file_yr AS cand_file_yr, l.cmte_id,
-           l.file_yr AS link_file_yr, l.linkage_id, l.cmte_dsgn
+credited AS (
+    SELECT c.cand_id, c.cand_election_yr, c.cand_office_st, t.state, t.transaction_amt AS amt
     FROM current_cands c
     JOIN committee_links l ON c.cand_id = l.cand_id AND c.cand_election_yr = l.cand_election_yr
-),
-linked_money AS (
-    SELECT k.cand_id, k.cand_election_yr, k.cand_file_yr, k.cmte_id, k.link_file_yr, k.linkage_id, t.amt
-    FROM linked k JOIN cmte_totals t ON k.cmte_id = t.cmte_id AND k.link_file_yr = t.file_yr
-),
-cand_totals AS (
-    SELECT cand_id, cand_election_yr, CAST(sum(amt) AS BIGINT) AS amt
-    FROM linked_money
+    JOIN contributions t ON l.cmte_id = t.cmte_id AND l.file_yr = t.file_yr
+    WHERE c.cand_office IN ('H', 'S')
+),
+sums AS (
+    SELECT cand_id, cand_election_yr,
+           CAST(coalesce(sum(amt) FILTER (state = cand_office_st), 0) AS BIGINT) AS home_amt,
+           CAST(coalesce(sum(amt) FILTER (state IS NOT NULL AND state IS DISTINCT FROM cand_office_st), 0) AS BIGINT) AS other_amt,
+           CAST(coalesce(sum(amt) FILTER (state IS NULL), 0) AS BIGINT) AS unknown_amt
+    FROM credited
     GROUP BY cand_id, cand_election_yr
-),
-finances AS (
-    SELECT c.*, t.amt
-    FROM current_cands c
-    JOIN cand_totals t ON c.cand_id = t.cand_id AND c.cand_election_yr = t.cand_election_yr
-),
-race_max AS (
-    SELECT cand_office_st, cand_office_district, cand_election_yr, cand_office, max(amt) AS max_amt
-    FROM finances
-    WHERE cand_office_st IS NOT NULL AND cand_office_district IS NOT NULL
-      AND cand_election_yr IS NOT NULL AND cand_office IS NOT NULL
-    GROUP BY cand_office_st, cand_office_district, cand_election_yr, cand_office
-),
-top AS (
-    SELECT f.*,
-           CAST(CASE WHEN f.amt IS NOT NULL AND f.amt = r.max_amt THEN 1 ELSE 0 END AS INTEGER) AS is_max
-    FROM finances f
-    LEFT JOIN race_max r
-      ON f.cand_office_st = r.cand_office_st AND f.cand_office_district = r.cand_office_district
-     AND f.cand_election_yr = r.cand_election_yr AND f.cand_office = r.cand_office
 )
-SELECT * FROM cand_totals
+SELECT *, CAST(home_amt AS DOUBLE) / nullif(home_amt + other_amt, 0) AS home_share FROM sums

@@ -14,9 +14,10 @@ contribution total.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneyvote.functions.values import all_not_null
 from moneyvote.operators import groups
 
 COMMITTEE_KEY = ["cmte_id", "file_yr"]
@@ -158,19 +159,112 @@ def refund_share_by_committee(contributions: DataFrame) -> DataFrame:
     return sums.withColumn("refund_share", F.try_divide(F.col("refund_amt").cast("double"), F.col("gross_amt").cast("double")))
 
 
+def contribution_date() -> Column:
+    """``transaction_dt`` as a date: MMDDYYYY or YYYY-MM-DD, NULL for anything else."""
+    text = F.trim("transaction_dt")
+    return F.when(text.rlike(r"^\d{8}\z"), F.try_to_date(text, "MMddyyyy")).when(
+        text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def late_filed_contributions(contributions: DataFrame) -> DataFrame:
     """Contributions dated before the two years of the cycle whose file carried them.
 
-    Dates are MMDDYYYY or YYYY-MM-DD; rows without a real date or a four-digit cycle are not late.
+    Rows without a real date or a four-digit cycle are not late.
     """
-    text = F.trim("transaction_dt")
-    date = F.when(text.rlike(r"^\d{8}\z"), F.try_to_date(text, "MMddyyyy")).when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    date = contribution_date()
     cycle = F.when(F.col("file_yr").rlike(r"^\d{4}\z"), F.col("file_yr")).try_cast("int")
     return (contributions.where(F.year(date) < cycle - 1).groupBy(*COMMITTEE_KEY)
             .agg(F.count(F.lit(1)).alias("n_late"), F.sum(F.col("transaction_amt").cast("bigint")).alias("late_amt")))
 
 
+def fundraising_timeline(linked: DataFrame, contributions: DataFrame) -> DataFrame:
+    """Money per candidate, election and month, and its running total.
+
+    Contributions are summed per committee, cycle and month before they meet the links.
+    Undated money has a NULL month and no running total.
+    """
+    monthly = (contributions.groupBy(*COMMITTEE_KEY, F.date_format(contribution_date(), "yyyy-MM").alias("month"))
+               .agg(F.coalesce(sum_money("transaction_amt"), F.lit(0)).alias("amt")))
+    links = linked.select(*CANDIDATE_KEY, "cmte_id", F.col("link_file_yr").alias("file_yr"))
+    months = (links.join(monthly, COMMITTEE_KEY).groupBy(*CANDIDATE_KEY, "month")
+              .agg(F.sum("amt").alias("amt")))
+    so_far = Window.partitionBy(*CANDIDATE_KEY).orderBy(F.asc_nulls_last("month"))
+    return months.withColumn("running_amt", F.when(F.col("month").isNotNull(), F.sum("amt").over(so_far)))
+
+
+def home_state_money_share(current: DataFrame, links: DataFrame, by_state: DataFrame) -> DataFrame:
+    """How much of each House and Senate candidate's money comes from the state of the race.
+
+    ``by_state`` is :func:`money_by_contributor_state`. Money without a contributor state
+    is neither home nor other money.
+    """
+    runs = current.where(F.col("cand_office").isin("H", "S")).select(*CANDIDATE_KEY, "cand_office_st")
+    credited = (runs.join(links.select(*CANDIDATE_KEY, *COMMITTEE_KEY), CANDIDATE_KEY)
+                .join(by_state, COMMITTEE_KEY))
+    unknown = F.col("state").isNull()
+    home = ~unknown & F.col("state").eqNullSafe(F.col("cand_office_st"))
+
+    def total(wanted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(wanted, F.col("amt"))), F.lit(0))
+
+    sums = credited.groupBy(*CANDIDATE_KEY).agg(
+        total(home).alias("home_amt"), total(~unknown & ~home).alias("other_amt"), total(unknown).alias("unknown_amt"))
+    known = F.col("home_amt") + F.col("other_amt")
+    return sums.withColumn("home_share", F.try_divide(F.col("home_amt").cast("double"), known.cast("double")))
+
+
+def recounted_committee_totals(contributions: DataFrame) -> DataFrame:
+    """Committee totals as filed, and without memo entries and copied records.
+
+    Copies share a ``sub_id``, so one shuffle by record serves both sums. ``remains`` tells
+    whether the committee has any record left in the recount.
+    """
+    records = (contributions.groupBy("sub_id", *COMMITTEE_KEY, "transaction_amt", "memo_cd")
+               .agg(F.count(F.lit(1)).alias("n_rows")))
+    amount = F.col("transaction_amt").cast("bigint")
+    counts = ~F.col("memo_cd").eqNullSafe(F.lit("X"))
+    return records.groupBy(*COMMITTEE_KEY).agg(
+        F.sum(amount * F.col("n_rows")).alias("amt_filed"), F.sum(F.when(counts, amount)).alias("amt_recount"),
+        F.max(counts).alias("remains"))
+
+
+def changed_top_fundraisers(filed: DataFrame, recount: DataFrame) -> DataFrame:
+    """Top fundraisers of the races where two versions of :func:`top_fundraisers` disagree.
+
+    A candidate that one version lacks has a NULL amount and the flag 0 there.
+    """
+    def side(top: DataFrame, name: str) -> DataFrame:
+        return top.select(*MONEY_RACE, "cand_id", F.col("amt").alias(f"amt_{name}"),
+                          F.col("is_max").alias(f"is_max_{name}"))
+
+    both = side(filed, "filed").unionByName(side(recount, "recount"), allowMissingColumns=True)
+    standings = both.groupBy(*MONEY_RACE, "cand_id").agg(
+        F.max("amt_filed").alias("amt_filed"), F.max("amt_recount").alias("amt_recount"),
+        F.coalesce(F.max("is_max_filed"), F.lit(0)).alias("is_max_filed"),
+        F.coalesce(F.max("is_max_recount"), F.lit(0)).alias("is_max_recount"))
+    differs = F.max(F.col("is_max_filed") != F.col("is_max_recount")).over(Window.partitionBy(*MONEY_RACE))
+    return (standings.withColumn("__differs", differs)
+            .where(F.col("__differs") & ((F.col("is_max_filed") == 1) | (F.col("is_max_recount") == 1)))
+            .select("cand_office", "cand_office_st", "cand_office_district", "cand_election_yr", "cand_id",
+                    "amt_filed", "amt_recount", "is_max_filed", "is_max_recount"))
+
+
+def winner_fundraising_ranks(finances: DataFrame, winners: DataFrame) -> DataFrame:
+    """Where each election winner stood among the fundraisers of the race.
+
+    ``winners`` names winning candidates by office, id and election year. Tied candidates
+    share a rank; a winner whose amounts are all NULL has none.
+    """
+    runners = finances.where(all_not_null(MONEY_RACE)).select(*MONEY_RACE, "cand_id", "amt").distinct()
+    race = Window.partitionBy(*MONEY_RACE)
+    rank = F.rank().over(race.orderBy(F.desc_nulls_last("amt"))).cast("bigint")
+    standings = runners.select(
+        "cand_office", "cand_office_st", "cand_office_district", "cand_election_yr", "cand_id", "amt",
+        F.max("amt").over(race).alias("top_amt"), F.count(F.lit(1)).over(race).alias("n_candidates"),
+        F.when(F.col("amt").isNotNull(), rank).alias("money_rank"))
+    return standings.join(winners, ["cand_office", *CANDIDATE_KEY], "left_semi").select(*standings.columns)
+
+
 def contributor_key(name: str = "name", zip_code: str = "zip_code") -> Column:
     """64-bit hash of a contributor: upper-cased trimmed name and 5-digit zip prefix.
 

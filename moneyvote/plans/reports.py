@@ -73,6 +73,14 @@ def match_president(current: DataFrame, president_clean: DataFrame) -> DataFrame
                          "r.is_winner")
 
 
+def matched_winners(house: DataFrame, senate: DataFrame, president: DataFrame) -> DataFrame:
+    """Candidates whose matches hold a winning result, by office, id and election year."""
+    house, senate, president = (
+        df.where(F.col("is_winner") == 1).select(F.lit(office).alias("cand_office"), *CANDIDATE_KEY)
+        for office, df in (("H", house), ("S", senate), ("P", president)))
+    return house.unionByName(senate).unionByName(president)
+
+
 def report_columns(df: DataFrame, office: str) -> DataFrame:
     """The ordered report projection: 19 columns for House and Senate, 18 for President.
 

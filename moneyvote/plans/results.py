@@ -202,6 +202,25 @@ def clean_president_results(president: DataFrame, parties: Sequence[str] = MAJOR
     return uppercase_columns(unique_president_results(w, parties, first_year, strategy))
 
 
+def third_party_winners(house_winners_df: DataFrame, senate_winners_df: DataFrame,
+                        president_winners_df: DataFrame, parties: Sequence[str] = MAJOR_PARTIES) -> DataFrame:
+    """Winning lines of any party but the major ones, each once.
+
+    Party names are compared without case and outer blanks; lines without a party are left
+    out. State and district are NULL where the office has none.
+    """
+    no_text = F.lit(None).cast("string")
+    layouts = ((house_winners_df, F.col("state_po"), F.col("district"), votes_of()),
+               (senate_winners_df, F.col("state_po"), no_text, votes_of()),
+               (president_winners_df, no_text, no_text, F.col("votes")))
+    house, senate, president = (
+        df.where((F.col("is_winner") == 1) & ~F.lower(F.trim("party")).isin(list(parties)))
+        .select("cand_office", "year", state.alias("state_po"), district.alias("district"), "candidate", "party",
+                votes.alias("votes"))
+        for df, state, district, votes in layouts)
+    return house.unionByName(senate).unionByName(president).distinct()
+
+
 def dropped_keys(rows: DataFrame, code: str, key: Sequence[str]) -> DataFrame:
     """Keys removed by the no-repeated-key rule for one office, with row counts.
 
@@ -210,7 +229,7 @@ def dropped_keys(rows: DataFrame, code: str, key: Sequence[str]) -> DataFrame:
     """
     audit = groups.repeated_keys(rows, list(key), "n_rows")
     cols = []
-    for c in ("year", "state_po", "district", "party", "cand_last_name"):
+    for c in ("year", "state_po", "office", "district", "party", "cand_last_name"):
         cols.append(F.col(c) if c in key else F.lit(None).cast("string").alias(c))
     return audit.select(F.lit(code).alias("cand_office"), *cols, "n_rows")
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -94,3 +95,11 @@ def write_if_absent(spark: SparkSession, path: str, text: str) -> bool:
         fs.delete(draft, False)
         return False
     return True
+
+
+def newest_commit(spark: SparkSession, folder: str, schema: str) -> Row | None:
+    """The commit file with the highest ``version`` in ``folder``; None without any."""
+    if not path_exists(spark, folder):
+        return None
+    commits = spark.read.schema(schema).json(folder)
+    return commits.agg(F.max_by(F.struct("*"), "version").alias("newest")).first()["newest"]

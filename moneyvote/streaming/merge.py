@@ -26,12 +26,12 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moneyvote.plans.finance import COMMITTEE_KEY, committee_totals
 from moneyvote.sources.lines import KIND_GOOD, split_lines
-from moneyvote.sources.storage import path_exists, write_if_absent
+from moneyvote.sources.storage import newest_commit, path_exists, write_if_absent
 
 _COMMITS_SCHEMA = "version long, tag string"
 _MERGED_SCHEMA = "line_id long, tag string, file_name string"
@@ -52,13 +52,8 @@ class TotalsTable:
     def _commits(self) -> DataFrame:
         return self.spark.read.schema(_COMMITS_SCHEMA).json(f"{self.root}/commits")
 
-    def _head(self):
-        if not path_exists(self.spark, f"{self.root}/commits"):
-            return None
-        # One aggregate row reaches the driver: the newest commit.
-        row = self._commits().agg(F.max("version").alias("version"),
-                                  F.max_by("tag", "version").alias("tag")).first()
-        return None if row["version"] is None else row
+    def _head(self) -> Row | None:
+        return newest_commit(self.spark, f"{self.root}/commits", _COMMITS_SCHEMA)
 
     def _totals(self, tag: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/versions/tag={tag}")
