@@ -31,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.select(F.col("child").alias("node"), F.col("parent").alias("other")).union(
         links.select("parent", "child"))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = saved(both.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     return both.join(least, "node").where("other > node").select(
         F.col("other").alias("child"), F.least("node", "least").alias("parent"))
 

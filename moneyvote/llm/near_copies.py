@@ -168,7 +168,8 @@ def near_copy_classes(docs: DataFrame, likeness: float = LIKENESS, ngram: int =
         "text_key", "word_key", "least.*", "copies"), "distinct-texts")
 
     banded = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    buckets = banded.groupBy("band", "key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    buckets = saved(banded.groupBy("band", "key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+                    .where("n > 1"), "buckets")
     ties = banded.join(buckets, ["band", "key"]).select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
     cells = _cells(texts, components(ties)).join(distinct.select("doc_id", "copies"), "doc_id")
     verified = saved(texts.join(cells, "doc_id").groupBy("cell", "low", "high").applyInPandas(

@@ -2,6 +2,10 @@
 
 A written table cuts the lineage, so a lost executor costs only its own tasks,
 and work that several later steps need is done once.
+
+Sums per key that are joined back to their rows are also written first. Straight from
+the aggregation they would already lie by key, and Spark could not split the rows of a
+hot key over several tasks; a join of two fresh shuffles is split where it is skewed.
 """
 
 from __future__ import annotations
