@@ -141,7 +141,7 @@ def _verify(size: int, likeness: float):
 
 def _cells(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     """Deal clustered texts to cells of about ``CELL`` texts: (doc_id, cell, low, high, side)."""
-    sizes = clusters.groupBy("component").count()
+    sizes = saved(clusters.groupBy("component").count(), "cluster-sizes")
     bins = max(1, math.ceil(clusters.count() / CELL))
     placed = clusters.join(sizes, "component").withColumn("blocks", F.ceil(F.col("count") / CELL).cast("int"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
