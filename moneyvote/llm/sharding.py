@@ -44,8 +44,9 @@ def propagate(linked: DataFrame, fixed: list[int], shards: int, rounds: int = RO
     for turn in range(rounds):
         held = linked.groupBy("group", "shard").count()
         # Ties go to a shard drawn by group, else all pairs would end up in the first shards.
-        goal = held.groupBy("group").agg(
-            F.max_by("shard", F.struct("count", F.xxhash64("group", "shard"))).alias("goal"), F.sum("count").alias("members"))
+        goal = saved(held.groupBy("group").agg(
+            F.max_by("shard", F.struct("count", F.xxhash64("group", "shard"))).alias("goal"), F.sum("count").alias("members")),
+            "shard-goals")
         load = [a + b for a, b in zip(fixed, _by_shard(linked, shards))]
         limit = limit or (1 + SLACK) * sum(load) / shards + 1
         wish = linked.join(goal, "group").withColumn("large", F.col("members") > limit * LARGE)
@@ -108,7 +109,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("group"), F.xxhash64("doc_id", F.lit(1)).alias("draw")), "shard-sizes")
     start = F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int")
-    groups = sized.groupBy("group").count().where("count > 1")
+    groups = saved(sized.groupBy("group").count().where("count > 1"), "shard-groups")
     # Members of a group stand together, so that leaving rows leave together; large groups are spread.
     order = F.when(F.col("count") > TOGETHER, F.col("draw")).otherwise(F.xxhash64("group"))
     linked = saved(sized.join(groups, "group").select(F.col("draw").alias("row_key"), "group", order.alias("order"), start.alias("shard")), "shard-moves")
