@@ -34,12 +34,6 @@ def lenient_integer(col: Column | str, dtype: T.DataType = T.LongType()) -> Colu
     return F.when(digits != "", digits).try_cast(dtype)
 
 
-def parse_integers(df: DataFrame, cols: Iterable[str], dtype: T.DataType = T.LongType(),
-                   suffix: str = "") -> DataFrame:
-    """Apply :func:`lenient_integer` to each column (in place unless ``suffix``)."""
-    return df.withColumns({f"{c}{suffix}": lenient_integer(c, dtype) for c in cols})
-
-
 def decode_party(col: Column | str, labels: Mapping[str, str] | None = None,
                  default: str = UNKNOWN_PARTY) -> Column:
     """Registry party code to the label used by results.

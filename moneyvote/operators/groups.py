@@ -184,8 +184,3 @@ def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove exact repeated rows (NULL equal to NULL)."""
     return df.distinct()
-
-
-def count_by(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
-    """Row count per key; NULL key parts form their own groups."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneyvote.functions.names import split_ballot_name, split_inverted_name
-from moneyvote.functions.values import all_not_null, lenient_integer, uppercase_columns
+from moneyvote.functions.values import lenient_integer, uppercase_columns
 from moneyvote.operators import groups
 
 MAJOR_PARTIES = ("democrat", "republican")
@@ -240,8 +240,3 @@ def result_votes_all(house: DataFrame, senate: DataFrame, president: DataFrame)
              for code, df in (("H", house), ("S", senate), ("P", president))]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("votes", votes_of())
-
-
-def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key parts are all non-NULL."""
-    return df.where(all_not_null(keys))
