@@ -7,6 +7,13 @@ so two different values never get one surrogate and the same value gets the same
 surrogate in every text, without a table of all entities. A surrogate that happens to
 equal another entity of its text is permuted again until it is distinct there.
 
+A person is found by a title or by a common given name before a capitalised word. From
+then on every word of the name is replaced wherever it stands in that text, so later
+mentions by surname or given name alone still refer to the same person. Names with
+neither a title nor a listed given name are not found, nor are forms whose ending
+changes with the grammatical case. A capitalised noun right after a name is taken for a
+part of it.
+
 Without the key the originals can't be recomputed. Null texts stay null, empty texts
 empty. Long texts are searched whole. Repeated rows get the same surrogates.
 """
@@ -14,7 +21,7 @@ empty. Long texts are searched whole. Repeated rows get the same surrogates.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -23,16 +30,44 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 DEFAULT_KEY = "replace-this-key"
 
-TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "господин": "m",
-          "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "госпожа": "f"}
+# The gender that a title tells, if any.
+TITLES = {"Mr": "m", "Herr": "m", "Herrn": "m", "Monsieur": "m", "monsieur": "m", "M.": "m", "Señor": "m", "señor": "m",
+          "Sr": "m", "Don": "m", "don": "m", "Sir": "m", "господин": "m", "Господин": "m",
+          "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "madame": "f", "Mme": "f", "Mlle": "f",
+          "Señora": "f", "señora": "f", "Sra": "f", "Srta": "f", "Doña": "f", "doña": "f", "Dra": "f",
+          "госпожа": "f", "Госпожа": "f",
+          "Dr": "", "Doctor": "", "doctor": "", "Doktor": "", "Docteur": "", "docteur": "", "доктор": "",
+          "Prof": "", "Professor": "", "professor": "", "Professeur": "", "professeur": "", "Profesor": "", "profesor": "",
+          "профессор": ""}
+# Names that are as often a place, a month or another word are left out.
 GIVEN_NAMES = {
-    ("m", "latin"): ("James", "John", "Robert", "Michael", "William", "David", "Thomas", "Daniel", "Peter", "Paul",
-                     "Hans", "Karl", "Pierre", "Louis", "Carlos", "Jorge"),
-    ("f", "latin"): ("Mary", "Anna", "Linda", "Susan", "Karen", "Laura", "Sarah", "Emma", "Julia", "Helen",
-                     "Greta", "Heidi", "Claire", "Sophie", "Carmen", "Lucia"),
-    ("m", "cyrillic"): ("Иван", "Пётр", "Сергей", "Андрей", "Николай", "Борис"),
-    ("f", "cyrillic"): ("Анна", "Мария", "Ольга", "Елена", "Ирина", "Вера"),
+    ("m", "latin"): tuple("""
+        Aaron Adam Adrian Alan Albert Alejandro Alex Alexander Alexandre Alfred Álvaro Andreas Andrew Anthony Antoine
+        Antonio Arthur Benjamin Bernard Bernd Brian Carlos Charles Christoph Christophe Christopher Daniel David Dennis
+        Diego Dieter Dominik Donald Edward Emmanuel Enrique Eric Fabian Felix Fernando Florian François Francisco Frank
+        Franz Frédéric Friedrich Gary George Georg Gérard Gerhard Guillaume Günter Hans Heinrich Helmut Henri Henry
+        Horst Hugo Ignacio Jacques James Jan Javier Jean Jeffrey Jens Joachim John Jonas Jonathan Jorge José Joseph
+        Joshua Juan Julien Jürgen Karl Kenneth Kevin Klaus Larry Laurent Louis Lucas Luis Lukas Manfred Manuel Marcel
+        Mark Markus Martin Matthew Matthias Maximilian Michael Michel Miguel Nicholas Nicolas Olivier Oscar Otto Pablo
+        Pascal Patrick Paul Pedro Peter Philip Philipp Philippe Pierre Rafael Ralf Raymond Richard Robert Roger Roland
+        Ronald Ryan Samuel Sebastian Sergio Simon Stefan Stéphane Stephen Steven Sven Thierry Thomas Timothy Tobias
+        Uwe Vincent Walter Werner William Wolfgang Yves""".split()),
+    ("f", "latin"): tuple("""
+        Alice Amanda Amélie Amy Ana Andrea Angela Anita Anja Anna Anne Annette Barbara Beatriz Birgit Brigitte Camille
+        Carmen Carol Carolina Caroline Catherine Cécile Céline Chantal Christina Christine Claire Claudia Cristina
+        Cynthia Deborah Denise Diana Donna Dorothy Élise Elisabeth Elizabeth Elena Emily Emma Esther Eva Françoise
+        Gabriele Greta Hannah Heidi Heike Helen Helga Hélène Ingrid Isabel Isabelle Jacqueline Jana Janet Jennifer
+        Jessica Joan Johanna Juliette Julia Julie Karen Karin Katharina Katherine Kathleen Katja Kimberly Laura Laure
+        Lena Leonie Linda Lisa Lucia Lucía Manon Margaret Margarita María Maria Marie Marion Martina Martine Mary
+        Megan Melissa Michelle Monika Monique Nancy Nathalie Nicole Nina Olivia Pamela Patricia Paula Petra Pilar
+        Rachel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sara Sarah Silvia Sofía Sonja Sophie Stefanie Stephanie
+        Susan Susanne Sylvie Teresa Theresa Ursula Ute Valérie Véronique Virginie""".split()),
+    ("m", "cyrillic"): tuple("""Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Евгений Иван Игорь Михаил
+        Николай Олег Павел Пётр Сергей Юрий""".split()),
+    ("f", "cyrillic"): tuple("""Александра Анастасия Анна Валентина Вера Екатерина Елена Ирина Людмила Мария Наталья
+        Нина Ольга Светлана Татьяна Юлия""".split()),
 }
+GENDERS = {name: gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
 # Letters that stand in for each other: by script, case, and in names by sound.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúäöüàèêëîïôûâ", "çñß",
@@ -40,6 +75,24 @@ NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVW
                   "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 HEX = ("0123456789abcdef",)
 
+
+def _tree(words: Iterable[str]) -> str:
+    """A pattern for many plain words that looks at each letter once; the longest word wins."""
+    ends: dict[str, set[str]] = {}
+    for word in words:
+        ends.setdefault(word[:1], set()).add(word[1:])
+    last = ends.pop("", None)
+    branches = [re.escape(first) + _tree(rest) for first, rest in sorted(ends.items())]
+    return "(?:%s)" % "|".join([*branches, *([""] if last else [])]) if branches else ""
+
+
+_UPPER = "[%s]" % "".join(c for c in map(chr, range(0x41, 0x530)) if c.isupper())
+_NAME = rf"(?:[DO]['’])?{_UPPER}[^\W\d_]+"
+_PARTICLE = r"(?:von|van|vom|zu|zum|zur|de|del|della|di|da|dos|du)[ ](?:(?:der|den|dem|la|las|los|le|el)[ ])?|d['’]"
+# What may stand between two words of one name: initials and particles.
+_LINK = rf"(?:[ ](?:{_UPPER}\.[ ]?)*(?:{_PARTICLE})?|-)"
+_SAINTS = "".join(f"(?<!{x}[ ])" for x in ("San", "Santa", "Saint", r"St\.", "St", "Sankt"))  # places, as a rule
+
 _ENTITY = re.compile(r"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<secret>\b(?:token|password|passwd|secret|api_?key)\b\s*[=:]\s*["']?(?P<secret_value>[^\s"']{6,}))
@@ -49,10 +102,15 @@ _ENTITY = re.compile(r"""
   | (?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
   | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
   | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w))
-  | (?P<name>\b(?P<title>%s)\.?[ ](?P<names>[^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+){0,2}))
-""" % "|".join(TITLES), re.X)
-# Every entity holds a digit or an at sign, follows a title, or follows the name of a secret.
-_HINT = re.compile(r"[\d@]|\b(?:%s)\b|(?:token|passw|secret|key)" % "|".join(TITLES))
+""", re.X)
+# Every entity but people holds a digit or an at sign, or follows the name of a secret.
+_HINT = re.compile(r"[\d@]|token|passw|secret|key")
+_PERSON = re.compile(
+    rf"\b(?P<titles>(?:{_tree(TITLES)}\.? +)+)(?:{_UPPER}\. ?)*(?:{_PARTICLE})?(?P<names>{_NAME}(?:{_LINK}{_NAME}){{0,2}})"
+    rf"|(?={_UPPER})\b{_SAINTS}(?P<person>{_tree([*GENDERS, *map(str.upper, GENDERS)])}\b(?:{_LINK}{_NAME}){{1,3}})")
+_TITLE = re.compile(_tree(TITLES))
+_WORD = re.compile(rf"\b{_NAME}\b")
+_BETWEEN = re.compile(_LINK)
 
 
 class Disguise:
@@ -67,7 +125,7 @@ class Disguise:
     def _permute(self, digits: list[int], base: int, tweak: str) -> list[int]:
         """A permutation of all digit strings of this length (alternating Feistel rounds)."""
         if len(digits) == 1:
-            return [(digits[0] + self._number(tweak, base)) % base]
+            return [(digits[0] + 1 + self._number(tweak, base) % (base - 1)) % base]  # never the digit itself
         half = len(digits) // 2
         left, right = digits[:half], digits[half:]
         for turn in range(8):
@@ -135,20 +193,18 @@ def _phone(d: Disguise, value: str) -> str:
                            lambda x: re.sub(r"\D", "", x)[0] in "01")
 
 
-def _name(d: Disguise, names: str, gender: str) -> str:
-    """Surnames keep script, length and sound; a known given name becomes another of the gender."""
-    parts = re.split(r"([ -])", names)
-    out = []
-    for i, part in enumerate(parts):
-        script = "cyrillic" if re.search("[а-яё]", part) else "latin"
-        known = GIVEN_NAMES[gender, script]
-        if i == 0 and len(parts) > 1 and part in known:
-            out.append(known[d._permute([known.index(part)], len(known), "given" + gender + script)[0]])
-        elif i == 0 and len(parts) > 1:
-            out.append(d.letters(part[:-1], "given", NAME_ALPHABETS) + part[-1])  # its end often tells the gender
-        else:
-            out.append(d.letters(part, "surname", NAME_ALPHABETS))
-    return "".join(out)
+def _given_name(d: Disguise, name: str, gender: str) -> str:
+    """A known given name becomes another of the gender; others keep their end, which often tells it."""
+    script = "cyrillic" if re.search("[а-яё]", name) else "latin"
+    known = GIVEN_NAMES.get((gender or GENDERS.get(name, ""), script), ())
+    if name in known:
+        return known[d._permute([known.index(name)], len(known), "given" + gender + script)[0]]
+    return d.letters(name[:-1], "given", NAME_ALPHABETS) + name[-1]
+
+
+def _surname(d: Disguise, name: str) -> str:
+    """Another name of the same script, length and sound."""
+    return d.letters(name, "surname", NAME_ALPHABETS)
 
 
 def _secret(d: Disguise, value: str) -> str:
@@ -163,32 +219,74 @@ REPLACE: dict[str, Callable[[Disguise, str], str]] = {
 }
 
 
+def _distinct(value: str, taken: set[str], *changes: Callable[[str], str]) -> str:
+    """The first surrogate that is not taken, which it then is; a later change helps where one has no more values."""
+    new = value
+    for change in changes:
+        new = value
+        for _ in range(100):  # far more steps than entities can collide
+            new = change(new)
+            if new not in taken:
+                taken.add(new)
+                return new
+    return new
+
+
+def _people(names: list[tuple[str, str]], disguise: Disguise) -> dict[str, str]:
+    """A surrogate for each word of the names (name, gender) of one text."""
+    roles: dict[str, str | None] = {}
+    for name, gender in names:
+        *given, last = (w.capitalize() if w.isupper() else w for w in _WORD.findall(name))
+        for k, word in enumerate(given):
+            if k == 0 or word in GENDERS:
+                roles.setdefault(word, gender or GENDERS.get(word, ""))
+            else:
+                roles.setdefault(word, None)
+        roles.setdefault(last, None)
+    taken, people = set(roles), {}
+    for word, gender in roles.items():
+        changes = [lambda x: _given_name(disguise, x, gender)] if gender is not None else []
+        people[word] = _distinct(word, taken, *changes, lambda x: _surname(disguise, x))
+    return people | {word.upper(): new.upper() for word, new in people.items()}
+
+
 def replace_entities(text: str, disguise: Disguise) -> tuple[str, int]:
-    """The text with surrogates and the number of entities replaced."""
-    if not _HINT.search(text):
-        return text, 0
+    """The text with surrogates and the number of entities replaced, each mention of a person counting as one."""
     found = []
-    for m in _ENTITY.finditer(text):
-        kind = next(k for k in ("email", "secret", "access_key", "ip", "card", "ssn", "iban", "phone", "name") if m[k])
-        group = {"secret": "secret_value", "name": "names"}.get(kind, kind)
-        found.append((m.start(group), m.end(group), group, TITLES.get(m["title"] or "", "")))
-    originals = {text[a:b] for a, b, *_ in found}
+    for m in _ENTITY.finditer(text) if _HINT.search(text) else ():
+        kind = next(k for k in ("email", "secret", "access_key", "ip", "card", "ssn", "iban", "phone") if m[k])
+        group = "secret_value" if kind == "secret" else kind
+        found.append((m.start(group), m.end(group), group))
+    names = []
+    for m in _PERSON.finditer(text):
+        genders = (TITLES[t] for t in _TITLE.findall(m["titles"] or ""))
+        names.append((m["names"] or m["person"], next(filter(None, genders), "")))
+    if not found and not names:
+        return text, 0
+    people = _people(names, disguise)
+    count = len(found)
+
+    def renamed(part: str) -> str:
+        nonlocal count
+        out, done = [], 0
+        for word in _WORD.finditer(part) if people else ():
+            stem = word[0] if word[0] in people else word[0].removesuffix("s")  # Miller's, Müllers
+            if stem in people:
+                count += not done or not _BETWEEN.fullmatch(part, done, word.start())
+                out += [part[done:word.start()], people[stem], word[0][len(stem):]]
+                done = word.end()
+        return "".join(out) + part[done:]
+
+    taken = {text[a:b] for a, b, _ in found}
     chosen: dict[str, str] = {}
-    taken = set(originals)
     out, done = [], 0
-    for a, b, group, gender in found:
+    for a, b, group in found:
         value = text[a:b]
         if value not in chosen:
-            new = value
-            for _ in range(100):  # far more steps than entities can collide
-                new = _name(disguise, new, gender) if gender else REPLACE[group](disguise, new)
-                if new not in taken:
-                    break
-            chosen[value] = new
-            taken.add(new)
-        out += [text[done:a], chosen[value]]
+            chosen[value] = _distinct(value, taken, lambda x: REPLACE[group](disguise, x))
+        out += [renamed(text[done:a]), chosen[value]]
         done = b
-    return "".join(out) + text[done:], len(found)
+    return "".join(out) + renamed(text[done:]), count
 
 
 def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:

@@ -185,6 +185,24 @@ def test_surrogates_keep_format_and_identity():
     assert len({disguise.letters(f"{i:03}", "t") for i in range(1000)}) == 1000
 
 
+def test_surrogates_follow_a_person_through_the_text():
+    # Invented people.
+    disguise = surrogates.Disguise("key")
+    text = "Mrs Anna Miller spoke. Miller said so. Anna Miller left with Miller's dog; then Anna and MILLER met Millerton."
+    new, count = surrogates.replace_entities(text, disguise)
+    given, surname = re.match(r"Mrs (\w+) (\w+) spoke", new).groups()
+    assert count == 6 and new == text.replace("Anna", given).replace("Miller ", surname + " ").replace(
+        "Miller'", surname + "'").replace("MILLER", surname.upper()) and {given, surname}.isdisjoint({"Anna", "Miller"})
+    for text, names in (("Yesterday Robert Brown sang. Brown bowed.", "Robert Brown"), ("Prof. Dr. Schmidt kam, Schmidts Hut auch.", "Schmidt"),
+                        ("Ursula von der Heide sprach mit Herrn Dr. Wolff.", "Ursula Heide Wolff"), ("el señor García y M. Dupont", "García Dupont")):
+        new, _ = surrogates.replace_entities(text, disguise)
+        assert new != text and not any(name in new for name in names.split())
+    crowd = " ".join(f"{name} Miller," for name in surrogates.GIVEN_NAMES["f", "latin"])
+    new, count = surrogates.replace_entities(crowd, disguise)
+    assert count == len(set(new.split(","))) - 1 and "Miller" not in new
+    assert surrogates.replace_entities("The San Francisco Bay and the White House", disguise)[1] == 0
+
+
 def test_scorers_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
