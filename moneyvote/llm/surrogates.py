@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,6 +78,19 @@ NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVW
 HEX = ("0123456789abcdef",)
 
 
+@lru_cache(4096)
+def _alphabet(c: str, alphabets: tuple[str, ...]) -> str:
+    """The given alphabet that holds a character, or else the letters of its case near it in its script."""
+    for alphabet in alphabets:
+        if c in alphabet:
+            return alphabet
+    if c.isascii() or not c.isalpha():
+        return ""
+    start, kind = ord(c) & ~127, category(c)
+    return "".join(x for x in map(chr, range(start, start + 128)) if category(x) == kind and not any(x in a for a in alphabets))
+
+
+
 def _tree(words: Iterable[str]) -> str:
     """A pattern for many plain words that looks at each letter once; the longest word wins."""
     ends: dict[str, set[str]] = {}
@@ -101,8 +116,12 @@ _ENTITY = re.compile(r"""
   | (?P<card>(?<![\d-])[3-6]\d{3}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?![\d-]))
   | (?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
   | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w))
-""", re.X)
+  | (?=[+(\d])(?<![\w+])(?P<phone>(?:
+        \+(?:[17](?:GAP\d){10} | 3[34](?:GAP\(0\))?(?:GAP\d){9} | \d{1,3}(?:GAP\d){7,12})
+      | 0\d(?P<pair>[ .-])\d\d(?:(?P=pair)\d\d){3} | (?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ /-])\d{5,8}
+      | (?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?!\w))
+""".replace("GAP", r"(?:[   ](?!\d+\.\d+\.\d+\.\d)|[.()/‐-–-]){0,3}"), re.X)  # an IP address is no part
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
 # Every entity but people holds a digit or an at sign, or follows the name of a secret.
 _HINT = re.compile(r"[\d@]|token|passw|secret|key")
 _PERSON = re.compile(
@@ -141,15 +160,16 @@ class Disguise:
         return left + right
 
     def letters(self, value: str, tweak: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
-        """Permute the characters of each alphabet among themselves; others stay."""
+        """Permute the characters of each alphabet among themselves, and so letters of other scripts; others stay."""
         out = list(value)
-        form = "".join(next((chr(k) for k, a in enumerate(alphabets) if c in a), c) for c in value)
-        for k, alphabet in enumerate(alphabets):
-            at = [i for i, c in enumerate(value) if c in alphabet]
-            if at:
-                digits = self._permute([alphabet.index(value[i]) for i in at], len(alphabet), f"{tweak}{k}{form}")
-                for i, d in zip(at, digits):
-                    out[i] = alphabet[d]
+        own = [_alphabet(c, alphabets) for c in value]
+        found = list(dict.fromkeys(a for a in own if len(a) > 1))
+        form = "".join(a[0] if a in found else c for c, a in zip(value, own))
+        for alphabet in found:
+            at = [i for i, a in enumerate(own) if a == alphabet]
+            digits = self._permute([alphabet.index(value[i]) for i in at], len(alphabet), f"{tweak}{alphabet[0]}{form}")
+            for i, d in zip(at, digits):
+                out[i] = alphabet[d]
         return "".join(out)
 
     def within(self, value: str, change: Callable[[str], str], kind: Callable[[str], object]) -> str:
@@ -188,9 +208,10 @@ def _card(d: Disguise, value: str) -> str:
 
 
 def _phone(d: Disguise, value: str) -> str:
-    code = re.match(r"\+\d{1,3}(?=\D)|", value)[0]
+    """The country code stays, and so does a leading 0 or 1, which tells the kind of number."""
+    code = _COUNTRY.match(value)[0]
     return code + d.within(value[len(code):], lambda x: d.letters(x, "phone" + code),
-                           lambda x: re.sub(r"\D", "", x)[0] in "01")
+                           lambda x: "01".find(re.sub(r"\D", "", x)[0]))
 
 
 def _given_name(d: Disguise, name: str, gender: str) -> str:

@@ -203,6 +203,19 @@ def test_surrogates_follow_a_person_through_the_text():
     assert surrogates.replace_entities("The San Francisco Bay and the White House", disguise)[1] == 0
 
 
+def test_surrogates_of_phones_and_emails_of_any_country():
+    # Invented numbers and addresses.
+    disguise = surrogates.Disguise("key")
+    for value in ("+33 1 23 45 67 89", "+49 30 12345678", "+14155550123", "+49 (0)30 1234-5678", "+34 612 345 678", "+33 (0)1 23 45 67 89",
+                  "01 23 45 67 89", "030 12345678", "+1 (383) 555-6083", "+351 21 123 4567", "иван@почта.рф", "用户@例子.中国", "é@ñandú.es"):
+        new, count = surrogates.replace_entities(f"Call {value} 97.51.17.173 now", disguise)
+        found = re.fullmatch(r"Call (.+) (\d+\.\d+\.\d+\.\d+) now", new)
+        assert count == 2 and found[1] != value and found[2] != "97.51.17.173"
+        assert re.sub(r"\w", "x", found[1].split("@")[0]) == re.sub(r"\w", "x", value.split("@")[0])
+        assert "@" in value or re.match(r"\+\d|0", value)[0] == re.match(r"\+\d|0", found[1])[0]
+    assert len({disguise.letters(a + b, "t") for a in "абвгд" for b in "абвгд"}) == 25
+
+
 def test_scorers_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
