@@ -6,9 +6,11 @@ weight, until no target exceeds its cap. A source whose target is 2.4 times its
 then takes every document twice and a seeded choice of documents, worth 0.4 of its
 size, a third time.
 
-The choice takes documents in hash order until the next one would exceed the wanted
-size, and then those whose size is nearest to what is still missing. It is found by narrowing: sizes are summed
-by hash range first, and only the range that holds the boundary is ordered, so no task
+The choice fills the wanted size in hash order: it takes documents until the next one
+would exceed what is missing, leaves out all that are longer than the rest, and goes on
+with the shorter ones until none fits. A last document follows if going over by it misses
+the size by less. Each turn is found by narrowing: sizes are summed by hash range first,
+and only the range that holds the boundary is ordered, so no task
 sees a whole source. A null source is a source of its own. Null and empty texts have
 size 0 and take nothing. Rows that repeat count each; reruns choose the same documents.
 """
@@ -22,7 +24,6 @@ from moneyvote.llm.saved import saved
 
 EPOCHS = 3
 RANGES = 4096
-GAP_ROUNDS = 2
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -81,35 +82,52 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), e
         F.coalesce(F.least(F.lit(float(epochs)), F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0.0)).alias("rate")),
         "mix-plan").withColumn("extra", (F.col("rate") - F.floor("rate")) * F.col("source_size"))
 
-    # At most RANGES rows a source: where each hash range begins in the order of draws.
-    before = F.sum("range_size").over(Window.partitionBy("source").orderBy("range")) - F.col("range_size")
-    placed = ranges.select(F.col("source").alias("name"), F.col("range").alias("part"), "range_size", before.alias("before"))
-    placed = placed.join(plan.withColumnRenamed("name", "owner"), F.col("name").eqNullSafe(F.col("owner"))).drop("owner")
-    found = sized.join(placed, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("part")))
-
-    inside = (F.col("before") < F.col("extra")) & (F.col("before") + F.col("range_size") > F.col("extra"))
-    reached = F.col("before") + F.sum("size").over(
-        Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    edge = found.where(inside).withColumn("more", reached <= F.col("extra"))
-    rest = found.where(~inside).withColumn("more", F.col("before") + F.col("range_size") <= F.col("extra"))
-    chosen = saved(edge.unionByName(rest).select("doc_id", "source", "draw", "size", "source_size", "target", "rate",
-                                                 "extra", "more"), "mix-choice")
-
-    for _ in range(GAP_ROUNDS):
-        chosen = _close_gap(chosen)
+    chosen = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("more", F.lit(False))
+    while True:
+        gaps = saved(_gaps(chosen), "mix-gaps")
+        if gaps.where("least <= gap").isEmpty():
+            break
+        chosen = _fill(chosen, gaps)
+    chosen = _go_over(chosen, gaps)
     copies = (F.floor("rate") + F.col("more").cast("int")).cast("long")
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
                          copies.alias("copies"))
 
 
-def _close_gap(chosen: DataFrame) -> DataFrame:
-    """Take one document more from each source: the one nearest in size to what is still missing."""
-    gap = chosen.groupBy("source").agg(
-        (F.first("extra") - F.coalesce(F.sum(F.when(F.col("more"), F.col("size"))), F.lit(0))).alias("gap"))
-    miss = F.abs(F.col("size") - F.col("gap"))
-    last = (chosen.where(~F.col("more")).join(gap.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-            .where(miss < F.col("gap")).groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "draw", "doc_id")).alias("last"))
-            .select(F.col("source").alias("name"), F.col("last.doc_id").alias("last_id")))
+def _gaps(chosen: DataFrame) -> DataFrame:
+    """What each source still misses, and its smallest document that is left."""
+    size, more = F.col("size"), F.col("more")
+    return chosen.groupBy(F.col("source").alias("name")).agg(
+        (F.first("extra") - F.coalesce(F.sum(F.when(more, size)), F.lit(0))).alias("gap"),
+        F.min(F.when(~more & (size > 0), size)).alias("least"))
+
+
+def _fill(chosen: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Take documents that fit the gap of their source, in hash order until the next one would exceed it."""
+    found = chosen.join(gaps.drop("least"), F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn(
+        "fits", ~F.col("more") & F.col("size").between(1, F.col("gap")))
+    # At most RANGES rows a source: where each hash range begins in the order of draws.
+    ranges = found.where("fits").groupBy(F.col("source").alias("name"), F.col("range").alias("part")).agg(
+        F.sum("size").alias("range_size"))
+    placed = ranges.withColumn("end", F.sum("range_size").over(Window.partitionBy("name").orderBy("part")))
+    found = found.join(placed, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("part")) & F.col("fits"), "left")
+
+    inside = F.col("fits") & (F.col("end") > F.col("gap")) & (F.col("end") - F.col("range_size") < F.col("gap"))
+    reached = F.col("end") - F.col("range_size") + F.sum("size").over(
+        Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    edge = found.where(inside).withColumn("more", reached <= F.col("gap"))
+    rest = found.where(~F.coalesce(inside, F.lit(False))).withColumn(
+        "more", F.col("more") | F.col("fits") & (F.col("end") <= F.col("gap")))
+    return saved(edge.unionByName(rest).select(chosen.columns), "mix-choice")
+
+
+def _go_over(chosen: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Take one document more from each source that misses less with it than without."""
+    left = chosen.where(~F.col("more") & (F.col("size") > 0)).groupBy("source", "draw", "doc_id").agg(F.sum("size").alias("size"))
+    miss = F.col("size") - F.col("gap")
+    last = (left.join(gaps, F.col("source").eqNullSafe(F.col("name"))).where(miss < F.col("gap"))
+            .groupBy("name").agg(F.min(F.struct(miss.alias("miss"), "draw", "doc_id")).alias("last"))
+            .select("name", F.col("last.doc_id").alias("last_id")))
     joined = chosen.join(last, F.col("source").eqNullSafe(F.col("name")) & (F.col("doc_id") == F.col("last_id")), "left")
     return saved(joined.withColumn("more", F.col("more") | F.col("last_id").isNotNull()).drop("name", "last_id"), "mix-choice")
 

@@ -84,6 +84,15 @@ def test_mix_reaches_its_targets(docs, rows):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_sources(docs).collect()))
 
 
+def test_mix_fills_around_long_documents(spark):
+    # In hash order a long text comes first that exceeds what is missing; many short ones still fit.
+    sizes = [5 + 7 * k % 30 for k in range(300)] + [1500] * 4
+    table = spark.createDataFrame([(k, "w " * n, "a") for k, n in enumerate(sizes)] + [(-k, "w " * 500, "b") for k in range(1, 11)],
+                                  "doc_id long, text string, source string")
+    got = [r for r in mixing.mix_sources(table, (3.0, 0.5)).collect() if r.doc_id >= 0]
+    assert abs(sum(r.taken for r in got) - got[0].target) <= 5
+
+
 def test_water_fill_shares_what_clamped_sources_leave(spark):
     plan = spark.createDataFrame([("a", 10, 8.0), ("b", 100, 1.0), ("c", 100, 1.0)], "source string, source_size long, weight double")
     assert {r.source: r.target for r in mixing.water_fill(plan).collect()} == {"a": 30.0, "b": 90.0, "c": 90.0}
