@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneyvote.llm import (mixing, near_copies, packing, quality_scorer, quality_votes, repeated_passages, sharding,
-                           spot_signatures, surrogates, toxicity)
+from moneyvote.llm import (fill_in_middle, mixing, near_copies, packing, quality_scorer, quality_votes, repeated_passages,
+                           sharding, spot_signatures, surrogates, toxicity)
 from moneyvote.sources.tables import load_table
 
 
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every text and an edited version of it, and compare them."""
     return spot_signatures.fingerprint_edits(load_table(spark, root, "documents"))
@@ -43,7 +47,7 @@ def classify_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of earlier documents, as counts and a digest."""
     kept = repeated_passages.drop_repeated_passages(load_table(spark, root, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", _digest("kept_text").alias("kept_sha256"))
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +66,11 @@ def judge_document_quality(spark: SparkSession, root: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training windows."""
     return packing.pack_documents(load_table(spark, root, "documents"))
+
+
+def reshape_for_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut for filling in its middle, as lengths and digests of the result and of the text restored from it."""
+    docs = load_table(spark, root, "documents").select("doc_id", "text")
+    reshaped = fill_in_middle.fill_in_middle(docs).drop("text").withColumn("output_sha256", _digest("output"))
+    restored = fill_in_middle.restore_texts(reshaped)
+    return restored.withColumn("restored_sha256", _digest("output")).drop("output")
