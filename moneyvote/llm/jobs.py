@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneyvote.llm import (bit_fingerprints, fill_in_middle, mixing, near_copies, packing, quality_scorer, quality_votes,
-                           repeated_passages, sharding, spot_signatures, surrogates, toxicity)
+from moneyvote.llm import (bit_fingerprints, fill_in_middle, mixing, near_copies, packing, phrases, quality_scorer,
+                           quality_votes, repeated_passages, sharding, spot_signatures, surrogates, toxicity)
 from moneyvote.sources.tables import load_table
 
 
@@ -80,3 +80,8 @@ def group_close_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the least document reached over fingerprints that differ in two bits or fewer."""
     groups = bit_fingerprints.fingerprint_groups(load_table(spark, root, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def rank_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most, with the counts behind their scores."""
+    return phrases.collocations(load_table(spark, root, "documents"))
