@@ -6,10 +6,10 @@ all texts. A phrase is scored by the cut that explains it best: how often it occ
 against how often its two halves would meet by chance. Phrases that occur only inside a
 longer one are left out.
 
-Only phrases with ``min_count`` occurrences matter, and so do only their words and word
-pairs. Two passes count all words and the pairs of frequent words by hash and keep one
-bit per frequent hash, in tables of fixed size; a collision only lets a rare phrase pass.
-The last pass counts the phrases that are left, exactly and by their words:
+Only phrases with ``min_count`` occurrences matter, and every part of such a phrase is as
+frequent. So one pass for each length counts, by hash, the phrases whose parts are
+frequent, and marks the frequent ones in a filter of fixed size; a collision only lets a
+rare phrase pass. The last pass counts what is left exactly and by its words:
 
 * each task gathers its phrases and builds count automata from them in sorted order,
   in which phrases share the states of equal beginnings and equal endings;
@@ -26,6 +26,8 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+from sys import intern
 from typing import NamedTuple
 from zlib import crc32
 
@@ -42,9 +44,9 @@ MIN_COUNT = 100
 LONGEST = 5
 TOP = 2000
 NO_LANGUAGE = "und"
-SLICE = 4 << 20  # bytes of text whose phrases are counted at once
-GATHERED = 400_000  # phrases that a task gathers before it builds automata of them
-PER_RANGE = 4_000_000  # occurrences of word pairs for each range of automata
+SLICE = 2 << 20  # bytes of text whose phrases are counted at once
+GATHERED = 200_000  # phrases that a task gathers before it builds automata of them
+PER_RANGE = 20_000_000  # occurrences of frequent phrases for each range of automata
 FEWEST_RANGES = 32
 FILTER_BITS = 26  # the filter has 2**26 bits, 8 MB
 _BITMAP_BITS = 32768  # bits in one of Spark's bitmaps
@@ -70,39 +72,46 @@ class _Pieces(Texts):
         return self._word_ranges.of(at, at + size)
 
 
-class _Filter:
-    """One bit per hash slot; a key that was put in always passes."""
+class _Frequent:
+    """Marks hashes of frequent phrases of up to ``longest`` words, one bit per hash slot."""
 
-    def __init__(self, keys: DataFrame | None = None):
+    def __init__(self) -> None:
+        self.longest = 0
         self.bits = np.zeros((2**FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
-        if keys is not None:
-            slot = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
-            for number, bitmap in keys.groupBy(F.bitmap_bucket_number(slot)).agg(
-                    F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
-                self.bits[number - 1] = np.frombuffer(bitmap, np.uint8)
 
-    def passes(self, keys: np.ndarray) -> np.ndarray:
+    def add(self, keys: DataFrame) -> None:
+        """Mark the ``key`` of every row, all of phrases one word longer than those before."""
+        slot = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
+        for number, bitmap in keys.groupBy(F.bitmap_bucket_number(slot)).agg(
+                F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
+            self.bits[number - 1] |= np.frombuffer(bitmap, np.uint8)
+        self.longest += 1
+
+    def _marked(self, keys: np.ndarray) -> np.ndarray:
         slot = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         return (self.bits.ravel()[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
-
-def _frequent_pairs(t: _Pieces, words: _Filter, pairs: _Filter | None) -> np.ndarray:
-    """For each word, whether a pair begins there whose words (and itself, if ``pairs`` is given) are frequent."""
-    good = words.passes(t.words)
-    good = good[1:] & good[:-1] & t.follows
-    if pairs is not None:
-        at = np.flatnonzero(good)
-        good[at] = pairs.passes(t.runs(at, 2))
-    return good
-
-
-def _keys(words: _Filter | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count hashes of words, or of pairs of the given ``words``."""
+    def phrases(self, t: _Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """First word and hash of all frequent phrases, by length; at last those one word longer with frequent parts."""
+        at, keys = np.arange(len(t.words)), t.words
+        for size in range(1, self.longest + 1):
+            marked = self._marked(keys)
+            at, keys = at[marked], keys[marked]
+            yield at, keys
+            starts = np.zeros(len(t.words) + 1, bool)
+            starts[at] = True
+            at = at[starts[at + 1]]
+            at = at[t.follows[at]]
+            keys = t.runs(at, size + 1)
+        yield at, keys
+
+
+def _longer_keys(frequent: _Frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count hashes of the phrases that are one word longer than the frequent ones known so far."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, size=SLICE):
-                t = _Pieces(part["text"])
-                found = t.words if words is None else t.runs(np.flatnonzero(_frequent_pairs(t, words, None)), 2)
+                *_, (_, found) = frequent.phrases(_Pieces(part["text"]))
                 key, n = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
     return keys
@@ -171,48 +180,53 @@ class CountAutomaton(NamedTuple):
 _AUTOMATON = "words array<string>, targets array<int>, ends array<int>, final array<boolean>, counts array<long>"
 
 
-def _shard_automata(words: _Filter, pairs: _Filter, longest: int, ranges: int):
+_SCHEMA = pa.schema([
+    ("lang", pa.string()), ("range", pa.int32()), ("words", pa.list_(pa.string())), ("targets", pa.list_(pa.int32())),
+    ("ends", pa.list_(pa.int32())), ("final", pa.list_(pa.bool_())), ("counts", pa.list_(pa.int64()))])
+
+
+def _shard_automata(frequent: _Frequent, ranges: int):
     """Count the phrases of a task as automata, one for each language and range of first words."""
-    def automata(counts: Counter) -> pa.RecordBatch:
-        shards: dict[tuple[str, int], list] = {}
-        for (lang, phrase), n in counts.items():
-            shards.setdefault((lang, crc32(" ".join(phrase[:3]).encode()) % ranges), []).append((phrase, n))
-        built = [(*key, *CountAutomaton.build(sorted(phrases))) for key, phrases in shards.items()]
-        return pa.RecordBatch.from_pylist(
-            [dict(zip(("lang", "range", *CountAutomaton._fields), row)) for row in built], pa.schema([
-                ("lang", pa.string()), ("range", pa.int32()), ("words", pa.list_(pa.string())), ("targets", pa.list_(pa.int32())),
-                ("ends", pa.list_(pa.int32())), ("final", pa.list_(pa.bool_())), ("counts", pa.list_(pa.int64()))]))
+    def automata(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            shards: dict[int, list] = {}
+            while found:
+                phrase, n = found.popitem()
+                phrase = tuple(map(intern, phrase.split(" "))) if phrase else ()
+                shards.setdefault(crc32(" ".join(phrase[:3]).encode()) % ranges, []).append((phrase, n))
+            built = []
+            while shards:
+                prefix, phrases = shards.popitem()
+                built.append(dict(zip(_SCHEMA.names, (lang, prefix, *CountAutomaton.build(sorted(phrases))))))
+            yield pa.RecordBatch.from_pylist(built, _SCHEMA)
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts: dict[str, Counter] = {}
         for batch in batches:
             for part in slices(batch, size=SLICE):
-                _count_phrases(part, words, pairs, longest, counts)
-                if len(counts) > GATHERED:
-                    yield automata(counts)
-                    counts.clear()
-        yield automata(counts)
+                _count_phrases(part, frequent, counts)
+                if sum(map(len, counts.values())) > GATHERED:
+                    yield from automata(counts)
+                    counts = {}
+        yield from automata(counts)
     return shard
 
 
-def _count_phrases(part: pa.RecordBatch, words: _Filter, pairs: _Filter, longest: int, counts: Counter) -> None:
-    """Add the occurrences of all phrases that pass the filters; the empty phrase counts all words."""
+def _count_phrases(part: pa.RecordBatch, frequent: _Frequent, counts: dict[str, Counter]) -> None:
+    """Add the occurrences of all frequent phrases; the empty phrase counts all words."""
     t = _Pieces(part["text"])
     langs = part["lang"].dictionary_encode()
-    names, code = langs.dictionary.to_pylist(), langs.indices.to_numpy()
-    for k, name in enumerate(names):
-        counts[name, ()] += int(t.n_words[code == k].sum())
+    code = langs.indices.to_numpy()
+    found = [counts.setdefault(lang, Counter()) for lang in langs.dictionary.to_pylist()]
+    for k, own in enumerate(found):
+        own[""] += int(t.n_words[code == k].sum())
     code = np.repeat(code, t.n_words).astype(np.uint64)
-    pair = np.append(_frequent_pairs(t, words, pairs), False)[: len(t.words)]
-    at = np.flatnonzero(words.passes(t.words))
-    for size in range(1, longest + 1):
-        if size > 1:
-            at = at[pair[np.minimum(at + size - 2, len(pair) - 1)]]
-        _, first, n = np.unique(t.runs(at, size) + code[at], return_index=True, return_counts=True)
-        at_first = at[first]
-        for lang, start, end, times in zip(code[at_first].tolist(), t.starts[at_first].tolist(),
-                                           t.ends[at_first + size - 1].tolist(), n.tolist()):
-            counts[names[lang], tuple(b" ".join(t.data[start:end].tobytes().split()).decode().split(" "))] += times
+    for size, (at, keys) in enumerate(islice(frequent.phrases(t), frequent.longest), 1):
+        _, first, n = np.unique(keys + code[at], return_index=True, return_counts=True)
+        first = at[first]
+        for k, start, end, times in zip(code[first].tolist(), t.starts[first].tolist(),
+                                        t.ends[first + size - 1].tolist(), n.tolist()):
+            found[k][b" ".join(t.data[start:end].tobytes().split()).decode()] += times
 
 
 def _unite(min_count: int):
@@ -235,13 +249,13 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     The empty phrase stands for any word: its ``n`` is the number of all words.
     """
     texts = docs.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    frequent = [None]
-    for _ in range(2):
-        keys = texts.select("text").mapInArrow(_keys(frequent[-1]), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    frequent, occurrences = _Frequent(), 0
+    for _ in range(longest):
+        keys = texts.select("text").mapInArrow(_longer_keys(frequent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         kept = saved(keys.where(F.col("n") >= min_count), "frequent-hashes")
-        frequent.append(_Filter(kept))
-    occurrences = kept.agg(F.sum("n")).first()[0] or 0
-    shards = texts.mapInArrow(_shard_automata(*frequent[1:], longest, max(FEWEST_RANGES, occurrences // PER_RANGE)),
+        frequent.add(kept)
+        occurrences += kept.agg(F.sum("n")).first()[0] or 0
+    shards = texts.mapInArrow(_shard_automata(frequent, max(FEWEST_RANGES, occurrences // PER_RANGE)),
                               f"lang string, range int, {_AUTOMATON}")
     return shards.groupBy("lang", "range").applyInPandas(_unite(min_count), "phrase string, n_words int, n long, lang string")
 

@@ -52,7 +52,7 @@ def _plain(rows, min_count, longest, top):
     return out
 
 
-@pytest.mark.parametrize("gathered, top, min_count", [(400_000, 2000, 20), (50, 7, 5)])
+@pytest.mark.parametrize("gathered, top, min_count", [(200_000, 2000, 20), (50, 7, 5)])
 def test_collocations(spark, rows, monkeypatch, gathered, top, min_count):
     monkeypatch.setattr(phrases, "GATHERED", gathered)
     monkeypatch.setattr(phrases, "SLICE", 5000)
