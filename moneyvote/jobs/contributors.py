@@ -4,10 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moneyvote.plans import contributors
+from moneyvote.plans import contributors, giving
 from moneyvote.sources.tables import Tables
 
 
 def contributor_identities(spark: SparkSession, root: str) -> DataFrame:
     """Contribution records with the contributor they were judged to come from."""
     return contributors.contributor_identities(Tables(spark, root).contributions)
+
+
+def largest_contributors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest contributors of each committee and cycle."""
+    return giving.largest_contributors(Tables(spark, root).contributions)
+
+
+def contribution_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """People of one employer giving to one committee within days of each other."""
+    return giving.contribution_bursts(Tables(spark, root).contributions)
+
+
+def registry_at_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each linked contribution beside the registry entry of its candidate at that time."""
+    t = Tables(spark, root)
+    return giving.registry_at_contribution(t.contributions, t.committee_links, t.candidates)
