@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moneyvote.plans import finance, reports
+from moneyvote.plans import assignment, finance, reports, results
 from moneyvote.plans.pipeline import ElectionPipeline, Params
 from moneyvote.sources.files import (read_candidates, read_contributions, read_linkages, read_results,
                                      write_report_csv)
@@ -152,3 +152,10 @@ def reports_from_files(spark: SparkSession, raw: str, out: str) -> dict[str, Dat
         read_results(spark, f"{raw}/PresidentResults.csv"),
     )
     return write_all_reports(pipe, out)
+
+
+def candidate_result_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Best one-to-one match of registered candidates to ballot lines within each race."""
+    pipe = _all_cycles(spark, root)
+    lines = assignment.ballot_lines(pipe.house_results, pipe.senate_results, results.national_votes(pipe.president_results))
+    return assignment.assign_results(pipe.current, lines)
