@@ -71,12 +71,12 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _snapshot_dir(out: str, batch_id: int) -> str:
+def snapshot_dir(out: str, batch_id: int) -> str:
     return f"{out}/snapshots/batch={batch_id:012d}"
 
 
-def _committed_snapshot(spark: SparkSession, out: str, batch_id: int) -> str | None:
-    base = _snapshot_dir(out, batch_id)
+def committed_snapshot(spark: SparkSession, out: str, batch_id: int) -> str | None:
+    base = snapshot_dir(out, batch_id)
     for name in list_children(spark, base):
         if name.startswith("attempt-") and is_complete(spark, f"{base}/{name}"):
             return f"{base}/{name}"
@@ -85,7 +85,7 @@ def _committed_snapshot(spark: SparkSession, out: str, batch_id: int) -> str | N
 
 def _publish_snapshots(out: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{_snapshot_dir(out, batch_id)}/attempt-{uuid.uuid4().hex}")
+        batch.write.parquet(f"{snapshot_dir(out, batch_id)}/attempt-{uuid.uuid4().hex}")
     return publish
 
 
@@ -97,7 +97,7 @@ def latest_snapshot(spark: SparkSession, out: str, empty_schema: str | None = No
     """
     for name in reversed(list_children(spark, f"{out}/snapshots")):
         if name.startswith("batch="):
-            path = _committed_snapshot(spark, out, int(name.split("=", 1)[1]))
+            path = committed_snapshot(spark, out, int(name.split("=", 1)[1]))
             if path is not None:
                 return spark.read.parquet(path)
     if empty_schema is not None:
@@ -140,7 +140,7 @@ def candidate_totals_delta(batch: DataFrame, links: DataFrame) -> DataFrame:
     return credited.groupBy(*CANDIDATE_KEY).agg(sum_money("amt").alias("amt"))
 
 
-def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+def previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
     """The snapshot of the batch before ``batch_id``; None for the first batch.
 
     Spark starts a batch only after the one before it has ended, so that
@@ -148,7 +148,7 @@ def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFram
     """
     if batch_id == 0:
         return None
-    path = _committed_snapshot(spark, out, batch_id - 1)
+    path = committed_snapshot(spark, out, batch_id - 1)
     if path is None:
         raise RuntimeError(f"the snapshot before batch {batch_id} is missing under {out}")
     return spark.read.parquet(path)
@@ -157,16 +157,16 @@ def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFram
 def _merge_deltas(out: str, keys: list[str], to_delta):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed_snapshot(spark, out, batch_id) is not None:
+        if committed_snapshot(spark, out, batch_id) is not None:
             return  # a replay of a batch whose snapshot was already published
         delta = to_delta(batch).withColumnRenamed("amt", "__new")
-        prev = _previous_snapshot(spark, out, batch_id)
+        prev = previous_snapshot(spark, out, batch_id)
         if prev is None:
             snapshot = delta.withColumnRenamed("__new", "amt")
         else:
             snapshot = (prev.withColumnRenamed("amt", "__old").join(delta, on=keys, how="full_outer")
                         .select(*keys, add_nullable(F.col("__old"), F.col("__new")).alias("amt")))
-        snapshot.write.parquet(f"{_snapshot_dir(out, batch_id)}/attempt-{uuid.uuid4().hex}")
+        snapshot.write.parquet(f"{snapshot_dir(out, batch_id)}/attempt-{uuid.uuid4().hex}")
     return merge
 
 
