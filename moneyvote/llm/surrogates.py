@@ -3,24 +3,32 @@
 Every entity is replaced by another of its type and format: digits by digits, letters
 by letters of the same script and case, vowels by vowels in names; given names by names
 of the same gender. The replacement is a keyed permutation of all values of a format,
-so two different values never get one surrogate and the same value gets the same
-surrogate in every text, without a table of all entities. A surrogate that happens to
-equal another entity of its text is permuted again until it is distinct there.
+so within a text two different values never get one surrogate, and a value mostly gets the
+same surrogate in every text, without a table of all entities. Only where a surrogate
+happens to equal another entity of its text is it permuted again, so that it differs there.
 
 A person is found by a title or by a common given name before a capitalised word. From
 then on every word of the name is replaced wherever it stands in that text, so later
 mentions by surname or given name alone still refer to the same person. Names with
 neither a title nor a listed given name are not found, nor are forms whose ending
-changes with the grammatical case. A capitalised noun right after a name is taken for a
-part of it.
+changes with the grammatical case.
 
-Without the key the originals can't be recomputed. Null texts stay null, empty texts
-empty. Long texts are searched whole. Repeated rows get the same surrogates.
+A capitalised word after a name may be an ordinary one ("Anna Geld", "Charles River").
+Ordinary words follow an article more often than a name, which is counted over all texts;
+a word too rare to tell is judged by its own text. Ordinary words are left alone, but for
+a surname right after a title. A number is a phone number if it starts with a plus sign, a
+bracket or a zero, is grouped as in North America, or follows a word such as "phone".
+
+Without the key the originals can't be recomputed. It comes from the caller or from the
+session's ``moneyvote.surrogates.key``; without either, every call draws its own, and
+reruns differ. Null texts stay null, empty texts empty. Long texts are searched whole. Repeated rows get the same surrogates.
 """
 
 from __future__ import annotations
 
 import re
+import secrets
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -28,9 +36,11 @@ from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-DEFAULT_KEY = "replace-this-key"
+KEY_CONF = "moneyvote.surrogates.key"
+TELLING = 10_000  # a word's use is known if it follows a name or an article in one of so many texts
 
 # The gender that a title tells, if any.
 TITLES = {"Mr": "m", "Herr": "m", "Herrn": "m", "Monsieur": "m", "monsieur": "m", "M.": "m", "Señor": "m", "señor": "m",
@@ -53,7 +63,9 @@ GIVEN_NAMES = {
         Mark Markus Martin Matthew Matthias Maximilian Michael Michel Miguel Nicholas Nicolas Olivier Oscar Otto Pablo
         Pascal Patrick Paul Pedro Peter Philip Philipp Philippe Pierre Rafael Ralf Raymond Richard Robert Roger Roland
         Ronald Ryan Samuel Sebastian Sergio Simon Stefan Stéphane Stephen Steven Sven Thierry Thomas Timothy Tobias
-        Uwe Vincent Walter Werner William Wolfgang Yves""".split()),
+        Uwe Vincent Walter Werner William Wolfgang Yves
+        Abdullah Ahmed Ali Amit Anil Arjun Dmitri Emre Hassan Hiroshi Hussein Ibrahim Ivan Karim Kenji Khalid Kwame Mehmet
+        Mohammed Muhammad Mustafa Omar Rahul Raj Ravi Sanjay Sergei Suresh Takashi Tariq Vijay Vladimir Wei Yusuf""".split()),
     ("f", "latin"): tuple("""
         Alice Amanda Amélie Amy Ana Andrea Angela Anita Anja Anna Anne Annette Barbara Beatriz Birgit Brigitte Camille
         Carmen Carol Carolina Caroline Catherine Cécile Céline Chantal Christina Christine Claire Claudia Cristina
@@ -63,7 +75,9 @@ GIVEN_NAMES = {
         Lena Leonie Linda Lisa Lucia Lucía Manon Margaret Margarita María Maria Marie Marion Martina Martine Mary
         Megan Melissa Michelle Monika Monique Nancy Nathalie Nicole Nina Olivia Pamela Patricia Paula Petra Pilar
         Rachel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sara Sarah Silvia Sofía Sonja Sophie Stefanie Stephanie
-        Susan Susanne Sylvie Teresa Theresa Ursula Ute Valérie Véronique Virginie""".split()),
+        Susan Susanne Sylvie Teresa Theresa Ursula Ute Valérie Véronique Virginie
+        Aisha Akiko Amina Anjali Deepa Fatima Irina Kavita Lakshmi Layla Leila Natasha Ngozi Olga Pooja Priya Sunita Svetlana
+        Yuki Zainab""".split()),
     ("m", "cyrillic"): tuple("""Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Евгений Иван Игорь Михаил
         Николай Олег Павел Пётр Сергей Юрий""".split()),
     ("f", "cyrillic"): tuple("""Александра Анастасия Анна Валентина Вера Екатерина Елена Ирина Людмила Мария Наталья
@@ -119,7 +133,10 @@ _ENTITY = re.compile(r"""
   | (?=[+(\d])(?<![\w+])(?P<phone>(?:
         \+(?:[17](?:GAP\d){10} | 3[34](?:GAP\(0\))?(?:GAP\d){9} | \d{1,3}(?:GAP\d){7,12})
       | 0\d(?P<pair>[ .-])\d\d(?:(?P=pair)\d\d){3} | (?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ /-])\d{5,8}
-      | (?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?!\w))
+      | (?:\+\d{1,3}[ .-]?)?\((?!(?:19|20)\d\d\))\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}
+      | (?:\+\d{1,3}[ .-]?|0\d{1,3}[ .-]\d{3,4}[ .-](?=\d{3,4}(?!\w)))\d{3,4}(?:[ .-]\d{3,4}){0,2}
+      | [2-9]\d\d(?P<dash>[ .-])[2-9]\d\d(?P=dash)\d{4})(?!\w))
+  | (?P<called>\b(?i:phone|telephone|tel|fax|mobile|téléphone|tél|teléfono|telefon|телефон|тел)\b[.:]{0,2}[ ]*(?P<called_value>\d[\d ./-]{5,16}\d)(?!\w))
 """.replace("GAP", r"(?:[   ](?!\d+\.\d+\.\d+\.\d)|[.()/‐-–-]){0,3}"), re.X)  # an IP address is no part
 _COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
 # Every entity but people holds a digit or an at sign, or follows the name of a secret.
@@ -128,6 +145,10 @@ _PERSON = re.compile(
     rf"\b(?P<titles>(?:{_tree(TITLES)}\.? +)+)(?:{_UPPER}\. ?)*(?:{_PARTICLE})?(?P<names>{_NAME}(?:{_LINK}{_NAME}){{0,2}})"
     rf"|(?={_UPPER})\b{_SAINTS}(?P<person>{_tree([*GENDERS, *map(str.upper, GENDERS)])}\b(?:{_LINK}{_NAME}){{1,3}})")
 _TITLE = re.compile(_tree(TITLES))
+_TITLED = re.compile(rf"\b{_tree(TITLES)}\.? +$")
+_ARTICLE = (r"(?i:the|an?|this|that|every|das|der|die|de[nms]|eine?[nmrs]?|keine?[nmrs]?|l[ae]s?|une?|des|du|cette|ces?|el|los|"
+            r"un[ao]s?|est[ae]s?)")
+_ORDINARY = re.compile(rf"\b(?<!von )(?<!van )(?<!zu )(?<!de ){_ARTICLE} ({_NAME})\b")  # but "von der Heide" is a name
 _WORD = re.compile(rf"\b{_NAME}\b")
 _BETWEEN = re.compile(_LINK)
 
@@ -233,7 +254,7 @@ def _secret(d: Disguise, value: str) -> str:
 
 
 REPLACE: dict[str, Callable[[Disguise, str], str]] = {
-    "email": _email, "ip": _ip, "card": _card, "phone": _phone, "secret_value": _secret,
+    "email": _email, "ip": _ip, "card": _card, "phone": _phone, "called_value": _phone, "secret_value": _secret,
     "access_key": lambda d, x: x[:4] + d.letters(x[4:], "access"),
     "ssn": lambda d, x: d.letters(x, "ssn"),
     "iban": lambda d, x: x[:2] + d.letters(x[2:], "iban"),
@@ -250,14 +271,37 @@ def _distinct(value: str, taken: set[str], *changes: Callable[[str], str]) -> st
             if new not in taken:
                 taken.add(new)
                 return new
+    while new in taken:  # all values of a short format are used up
+        new += new[-1:]
+    taken.add(new)
     return new
 
 
-def _people(names: list[tuple[str, str]], disguise: Disguise) -> dict[str, str]:
-    """A surrogate for each word of the names (name, gender) of one text."""
+def _named(text: str) -> Iterator[tuple[list[str], str, bool]]:
+    """Words and gender of every name in a text, and whether a title stands before it."""
+    for m in _PERSON.finditer(text):
+        genders = (TITLES[t] for t in _TITLE.findall(m["titles"] or ""))
+        words = [w.capitalize() if w.isupper() else w for w in _WORD.findall(m["names"] or m["person"])]
+        yield words, next(filter(None, genders), ""), bool(m["titles"])
+
+
+def _ordinary_words(text: str, names: list[tuple[list[str], str, bool]], known: dict[str, bool]) -> set[str]:
+    """The words of the names that are ordinary words in all texts or, where that isn't known, in this one."""
+    words = {w for name, _, _ in names for w in name if w not in GENDERS}
+    unknown = words - known.keys()
+    here = set(_ORDINARY.findall(text)) if unknown else set()
+    return {w for w in words if known.get(w, w in here)}
+
+
+def _people(names: list[tuple[list[str], str, bool]], ordinary: set[str], disguise: Disguise) -> dict[str, str]:
+    """A surrogate for each word of the names of one text."""
     roles: dict[str, str | None] = {}
-    for name, gender in names:
-        *given, last = (w.capitalize() if w.isupper() else w for w in _WORD.findall(name))
+    for words, gender, titled in names:
+        if not titled:
+            words = words[: next((k for k, w in enumerate(words) if w in ordinary), len(words))]
+            if len(words) < 2:
+                continue  # a given name before an ordinary word names nobody
+        *given, last = words
         for k, word in enumerate(given):
             if k == 0 or word in GENDERS:
                 roles.setdefault(word, gender or GENDERS.get(word, ""))
@@ -271,20 +315,21 @@ def _people(names: list[tuple[str, str]], disguise: Disguise) -> dict[str, str]:
     return people | {word.upper(): new.upper() for word, new in people.items()}
 
 
-def replace_entities(text: str, disguise: Disguise) -> tuple[str, int]:
-    """The text with surrogates and the number of entities replaced, each mention of a person counting as one."""
+def replace_entities(text: str, disguise: Disguise, known: dict[str, bool] | None = None) -> tuple[str, int]:
+    """The text with surrogates and the number of entities replaced, each mention of a person counting as one.
+
+    ``known`` tells of words whether they are ordinary ones, see :func:`ordinary_words`.
+    """
     found = []
     for m in _ENTITY.finditer(text) if _HINT.search(text) else ():
-        kind = next(k for k in ("email", "secret", "access_key", "ip", "card", "ssn", "iban", "phone") if m[k])
-        group = "secret_value" if kind == "secret" else kind
+        kind = next(k for k in ("email", "secret", "access_key", "ip", "card", "ssn", "iban", "phone", "called") if m[k])
+        group = f"{kind}_value" if kind in ("secret", "called") else kind
         found.append((m.start(group), m.end(group), group))
-    names = []
-    for m in _PERSON.finditer(text):
-        genders = (TITLES[t] for t in _TITLE.findall(m["titles"] or ""))
-        names.append((m["names"] or m["person"], next(filter(None, genders), "")))
+    names = list(_named(text))
     if not found and not names:
         return text, 0
-    people = _people(names, disguise)
+    ordinary = _ordinary_words(text, names, known or {})
+    people = _people(names, ordinary, disguise)
     count = len(found)
 
     def renamed(part: str) -> str:
@@ -293,6 +338,9 @@ def replace_entities(text: str, disguise: Disguise) -> tuple[str, int]:
         for word in _WORD.finditer(part) if people else ():
             stem = word[0] if word[0] in people else word[0].removesuffix("s")  # Miller's, Müllers
             if stem in people:
+                after_name = done and _BETWEEN.fullmatch(part, done, word.start())
+                if stem in ordinary and not after_name and not _TITLED.search(part, max(0, word.start() - 30), word.start()):
+                    continue
                 count += not done or not _BETWEEN.fullmatch(part, done, word.start())
                 out += [part[done:word.start()], people[stem], word[0][len(stem):]]
                 done = word.end()
@@ -310,18 +358,44 @@ def replace_entities(text: str, disguise: Disguise) -> tuple[str, int]:
     return "".join(out) + renamed(text[done:]), count
 
 
-def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a task a word follows a name, and in how many an article."""
+    named, ordinary = Counter(), Counter()
+    for batch in batches:
+        for text in batch["text"].drop_null().to_pylist():
+            named.update({w for words, _, _ in _named(text) for w in words if w not in GENDERS})
+            ordinary.update(set(_ORDINARY.findall(text)))
+    words = [*(named | ordinary)]
+    yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64())
+                                                                    for c in (named, ordinary))], ["word", "named", "ordinary"])
+
+
+def ordinary_words(docs: DataFrame) -> dict[str, bool]:
+    """Whether each word that follows names is an ordinary one, as far as the texts tell.
+
+    Only words used in one of ``TELLING`` texts are kept, so their number depends on how
+    many different words a text holds, not on how many texts there are.
+    """
+    uses = docs.select(F.col("text").cast("string")).mapInArrow(_word_uses, "word string, named long, ordinary long")
+    uses = uses.groupBy("word").agg(F.sum("named").alias("named"), F.sum("ordinary").alias("ordinary")).where("named > 0")
+    enough = docs.count() / TELLING
+    return {r.word: r.ordinary >= r.named for r in uses.where(F.col("named") + F.col("ordinary") >= enough).collect()}
+
+
+def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
     """All columns of ``docs`` with ``text`` replaced, and ``n_replaced`` (any such column gives way).
 
     ``key`` makes the surrogates; whoever holds it can link them to known originals.
     """
     docs = docs.drop("n_replaced")
+    key = key or docs.sparkSession.conf.get(KEY_CONF, None) or secrets.token_hex(32)
+    known = ordinary_words(docs)
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         disguise = Disguise(key)
         at = docs_columns.index("text")
         for batch in batches:
-            pairs = [(None, 0) if t is None else replace_entities(t, disguise) for t in batch.column(at).to_pylist()]
+            pairs = [(None, 0) if t is None else replace_entities(t, disguise, known) for t in batch.column(at).to_pylist()]
             columns = batch.columns
             columns[at] = pa.array([p[0] for p in pairs], pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array([p[1] for p in pairs], pa.int64())],

@@ -225,6 +225,36 @@ def test_surrogates_of_phones_and_emails_of_any_country():
     assert len({disguise.letters(a + b, "t") for a in "абвгд" for b in "абвгд"}) == 25
 
 
+def test_surrogates_leave_ordinary_text_alone():
+    disguise = surrogates.Disguise("key")
+    for text in ("12.500.000 Euro für 10 000 000 habitants", "2008-2010-2012, (2008) 2010-2012 and 1 234 567.89", "ISO 9001-2015-1234",
+                 "Anna Geld gefunden. Das Geld war nass", "The Charles River is long. The River froze.", "12,500,000 of 3.000.000 in 1999-2000",
+                 "Marie Antoinette"[:5] + " kam. Der Martin kam.", "In 2021 500 000 Menschen, 100-200-300 Stück"):
+        assert surrogates.replace_entities(text, disguise) == (text, 0)
+
+
+def test_surrogates_find_people_and_phones():
+    # Invented people and numbers.
+    disguise = surrogates.Disguise("key")
+    samples = [("Priya Sharma and Wei Zhang met Mohammed Ali", "Priya Sharma Wei Zhang Mohammed Ali"),
+               ("Tel. 5550 1234, phone: 7654321", "1234 7654321"), ("383-555-6083 or 0171 555 6083", "383-555 6083"),
+               ("Herr Wolf kam. Der Wolf lief weg.", "Herr\tWolf"), ("Anna Müller und Karl Geld; Müller kam, das Geld nicht.", "Anna Müller")]
+    for text, private in samples:
+        new, count = surrogates.replace_entities(text, disguise)
+        assert count and not any(p in new for p in (private.replace("\t", " "),) if "\t" in private)
+        assert "\t" in private or not any(p in new for p in private.split())
+    assert surrogates.replace_entities("Herr Wolf kam. Der Wolf lief weg.", disguise)[0].endswith("kam. Der Wolf lief weg.")
+
+
+def test_surnames_and_ordinary_words_are_told_apart_by_all_texts(spark):
+    # Invented people. Alone, "the Miller case" and "Anna Strand" would mislead.
+    texts = ["Anna Miller came."] * 3 + ["The Miller case. Anna Miller won; Miller left."] + ["Der Strand war leer."] * 3 + ["Anna Strand entlang."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in surrogates.with_surrogates(docs, "key").orderBy("doc_id").collect()]
+    assert not any("Miller" in text for text in new) and new[4:] == texts[4:]
+    assert surrogates.with_surrogates(docs).first().text != texts[0]
+
+
 def test_scorers_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
