@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moneyvote.plans import contributors, giving
+from moneyvote.plans import contributors, giving, sizes
+from moneyvote.sources.storage import new_run_dir
 from moneyvote.sources.tables import Tables
 
 
@@ -27,3 +28,10 @@ def registry_at_contribution(spark: SparkSession, root: str) -> DataFrame:
     """Each linked contribution beside the registry entry of its candidate at that time."""
     t = Tables(spark, root)
     return giving.registry_at_contribution(t.contributions, t.committee_links, t.candidates)
+
+
+def contribution_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and large contribution sizes per committee up to each cycle, from stored summaries."""
+    store = f"{new_run_dir(spark, 'contribution_sizes')}/summaries"
+    sizes.add_to_store(Tables(spark, root).contributions, store)
+    return sizes.size_quantiles(spark, store)
