@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moneyvote.plans import contributors, giving, sizes
-from moneyvote.sources.storage import new_run_dir
+from moneyvote.plans import contributors, finance, giving, leaning, sizes
+from moneyvote.plans.pipeline import ElectionPipeline, Params
+from moneyvote.sources.storage import new_run_dir, saved
 from moneyvote.sources.tables import Tables
 
 
@@ -35,3 +36,11 @@ def contribution_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     store = f"{new_run_dir(spark, 'contribution_sizes')}/summaries"
     sizes.add_to_store(Tables(spark, root).contributions, store)
     return sizes.size_quantiles(spark, store)
+
+
+def committee_party_leaning(spark: SparkSession, root: str) -> DataFrame:
+    """Party leaning of every committee, judged by where else its contributors give."""
+    pipe = ElectionPipeline.from_tables(spark, root, Params(cycles=None))
+    current = saved(pipe.current, "current_candidates")
+    fixed = leaning.party_committees(finance.link_committees(current, pipe.committee_links), current)
+    return leaning.committee_leanings(pipe.contributions, fixed)
