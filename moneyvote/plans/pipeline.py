@@ -150,9 +150,7 @@ class ElectionPipeline:
         return df.sparkSession.read.parquet(path)
 
     def with_saved_money(self, folder: str) -> ElectionPipeline:
-        """Materialise the top-fundraiser stage once so several reports share it."""
-        top = self.save_stage("top_fundraisers", self.top, folder)
-        current = self.save_stage("current_candidates", self.current, folder)
-        self.__dict__["top"] = top
-        self.__dict__["current"] = current
+        """Save the clean registry, and from it the top fundraisers, so several reports share them."""
+        self.__dict__["current"] = self.save_stage("current_candidates", self.current, folder)
+        self.__dict__["top"] = self.save_stage("top_fundraisers", self.top, folder)
         return self
