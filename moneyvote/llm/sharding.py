@@ -43,12 +43,14 @@ def propagate(linked: DataFrame, fixed: list[int], shards: int, rounds: int = RO
     limit = None
     for turn in range(rounds):
         held = linked.groupBy("group", "shard").count()
-        # Ties go to a shard drawn by group, else all pairs would end up in the first shards.
-        goal = saved(held.groupBy("group").agg(
-            F.max_by("shard", F.struct("count", F.xxhash64("group", "shard"))).alias("goal"), F.sum("count").alias("members")),
-            "shard-goals")
         load = [a + b for a, b in zip(fixed, _by_shard(linked, shards))]
         limit = limit or (1 + SLACK) * sum(load) / shards + 1
+        # A full shard takes nobody in, so a group gathers elsewhere if it has rows elsewhere.
+        # Ties go to a shard drawn by group, else all pairs would end up in the first shards.
+        open_shard = _of(F.col("shard"), [n < limit for n in load])
+        goal = saved(held.groupBy("group").agg(
+            F.max_by("shard", F.struct(open_shard, "count", F.xxhash64("group", "shard"))).alias("goal"),
+            F.sum("count").alias("members")), "shard-goals")
         wish = linked.join(goal, "group").withColumn("large", F.col("members") > limit * LARGE)
         flow = wish.where("goal <> shard").groupBy("shard", "goal", "large").count().collect()
         if not flow:

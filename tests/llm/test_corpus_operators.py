@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moneyvote.llm import (mixing, near_copies, packing, quality_scorer, quality_votes, repeated_passages, sharding,
                            spot_signatures, surrogates, toxicity)
@@ -146,6 +147,12 @@ def test_shards_are_even_and_keep_groups(spark, docs, rows):
     assert sum(len(g) > 1 for g in groups.values()) < 40
 
 
+def test_shards_keep_every_group_that_fits(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
+    groups = sharding.balanced_shards(docs).join(docs, "doc_id").groupBy("text").agg(F.countDistinct("shard").alias("shards"))
+    assert groups.where("shards > 1").count() == 0
+
+
 def test_quality_counts_and_verdicts(docs, rows):
     got = {r.doc_id: r for r in quality_votes.judge_quality(docs).collect()}
     for k, t, *_ in rows:
