@@ -6,10 +6,12 @@ and rows follows from the likeness sought and the share of such pairs to be foun
 Candidates are then verified on their full n-gram sets.
 
 Groups of copies may hold a large part of all documents. Equal texts are joined as
-one text with a count. Within a band bucket every text is tied to the least one only,
-and the texts that hang together through such ties are verified together, in cells of
-bounded size: a large cluster is dealt to blocks, and every two blocks make a cell.
-Cells report each text's number of links and its least linked relative, never pairs.
+one text with a count. Pages that only share a template often agree on some band, so
+the texts of a band bucket are first compared by sketches, one byte for each MinHash;
+those too far apart to be links are not tied. The texts that hang together through
+the ties left are verified together, in cells of bounded size: a large cluster is
+dealt to blocks, and every two blocks make a cell. Cells report each text's number of
+links and its least linked relative, never pairs.
 
 Texts with fewer words than an n-gram count as a single n-gram. Null and empty texts
 are equal texts and link only to each other. A row that repeats is a copy of its twin.
@@ -34,8 +36,10 @@ from moneyvote.operators.components import components
 NGRAM = 5
 LIKENESS = 0.8
 RECALL = 0.999
-MAX_HASHES = 64
+MAX_HASHES = 144
 CELL = 1000  # texts of one cluster or block that are verified together
+SKETCHES = 4000  # sketches of band buckets that are compared in one task
+DEVIATIONS = 4.5  # standard errors by which a link's sketches may understate its likeness
 
 
 def choose_bands(likeness: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -63,26 +67,31 @@ def ngram_sets(t: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(size: int, bands: int, rows_per_band: int):
     factors = np.random.default_rng(11).integers(1, 2**63, (bands, rows_per_band, 2), dtype=np.uint64) | np.uint64(1)
 
-    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 t = Texts(part.column("text"))
                 rows, grams = ngram_sets(t, size)
                 full, first = np.unique(rows, return_index=True)
                 found = np.zeros((len(full), bands), np.uint64)
+                sketches = np.zeros((len(full), bands, rows_per_band), np.uint8)
                 if len(full):
                     for band in range(bands):
-                        for times, weight in factors[band]:
-                            found[:, band] += np.minimum.reduceat(grams * times, first) * weight
+                        for row, (times, weight) in enumerate(factors[band]):
+                            least = np.minimum.reduceat(grams * times, first)
+                            found[:, band] += least * weight
+                            sketches[:, band, row] = least & np.uint64(255)
                 lengths = np.zeros(len(t) + 1, np.int32)
                 lengths[full + 1] = bands
+                ends = np.cumsum(lengths, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(t.byte_hashes.of(t.offsets[:-1], t.offsets[1:]).view(np.int64)),
                      pa.array(t.whole().view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)),
-                                              pa.array(mix(found).view(np.int64).ravel()))],
-                    names=["doc_id", "text_key", "word_key", "bands"])
-    return signatures
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(mix(found).view(np.int64).ravel())),
+                     pa.Array.from_buffers(pa.binary(), len(t), [
+                         None, pa.py_buffer(ends * np.int32(rows_per_band)), pa.py_buffer(sketches.tobytes())])],
+                    names=["doc_id", "text_key", "word_key", "bands", "sketch"])
+    return sign
 
 
 def linked(rows: np.ndarray, grams: np.ndarray, n: int, side: np.ndarray, likeness: float) -> list[np.ndarray]:
@@ -139,20 +148,64 @@ def _verify(size: int, likeness: float):
     return verify
 
 
-def _cells(texts: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Deal clustered texts to cells of about ``CELL`` texts: (doc_id, cell, low, high, side)."""
-    sizes = saved(clusters.groupBy("component").count(), "cluster-sizes")
-    bins = max(1, math.ceil(clusters.count() / CELL))
-    placed = clusters.join(sizes, "component").withColumn("blocks", F.ceil(F.col("count") / CELL).cast("int"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+def _dealt(members: DataFrame, size: int) -> DataFrame:
+    """Deal ``members`` (doc_id, cluster, n: the cluster's members) to cells of about ``size`` rows.
+
+    Adds cell, low, high and side. Every two members of a cluster meet in a cell.
+    """
+    bins = max(1, math.ceil(members.count() / size))
+    placed = members.withColumn("blocks", F.ceil(F.col("n") / size).cast("int"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Small clusters share cells; the n-gram sets keep them apart.
-    cell = F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component"))
-    return placed.select(F.col("node").alias("doc_id"), cell.alias("cell"), own.alias("own"), other.alias("other")).select(
-        "doc_id", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+    # Small clusters share cells.
+    cell = F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster"))
+    return placed.select("doc_id", "cluster", cell.alias("cell"), own.alias("own"), other.alias("other")).select(
+        "doc_id", "cluster", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         (F.col("own") > F.col("other")).cast("int").alias("side"))
 
 
+def _tie(likeness: float):
+    def tie(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("cluster", ignore_index=True)
+        sketches = np.frombuffer(b"".join(cell["sketch"]), np.uint8).reshape(len(cell), -1)
+        hashes = sketches.shape[1]
+        least = hashes * likeness - DEVIATIONS * math.sqrt(hashes * likeness * (1 - likeness))
+        clusters, ids = cell["cluster"].to_numpy(), cell["doc_id"].to_numpy()
+        hub = np.arange(len(cell))
+        starts = np.flatnonzero(np.diff(clusters, prepend=clusters[0] - 1))
+        for start, end in zip(starts, np.append(starts[1:], len(cell))):
+            rest, reached = np.arange(start, end), []
+            while len(rest):
+                if not reached:
+                    reached, rest = [rest[0]], rest[1:]
+                k = reached.pop()
+                close = np.count_nonzero(sketches[rest] == sketches[k], axis=1) >= least
+                hub[rest[close]] = hub[k]
+                reached.extend(rest[close])
+                rest = rest[~close]
+        return pd.DataFrame({"a": ids, "b": ids[hub]})[hub != np.arange(len(cell))]
+    return tie
+
+
+def candidate_ties(distinct: DataFrame, likeness: float) -> DataFrame:
+    """Ties (a, b) that hold together all texts which share a band and may be links by their sketches.
+
+    ``distinct`` has doc_id, bands and sketch. A text gets at most one tie in each cell of a bucket.
+    """
+    banded = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    buckets = saved(banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    members = saved(banded.join(buckets, ["band", "key"]).select(
+        "doc_id", F.xxhash64("band", "key").alias("cluster"), "n"), "bucket-members")
+    return _dealt(members, SKETCHES).join(distinct.select("doc_id", "sketch"), "doc_id").groupBy(
+        "cell", "low", "high").applyInPandas(_tie(likeness), "a long, b long")
+
+
+def signatures(texts: DataFrame, ngram: int, likeness: float, recall: float) -> DataFrame:
+    """doc_id, hashes of the text and of its words, MinHash bands and sketch of every row of ``texts``."""
+    return texts.mapInArrow(_signatures(ngram, *choose_bands(likeness, recall)),
+                            "doc_id long, text_key long, word_key long, bands array<long>, sketch binary")
+
+
 def near_copy_classes(docs: DataFrame, likeness: float = LIKENESS, ngram: int = NGRAM,
                       recall: float = RECALL) -> DataFrame:
     """doc_id, class_id and n_links of every row of ``docs`` (doc_id, text).
@@ -161,17 +214,16 @@ def near_copy_classes(docs: DataFrame, likeness: float = LIKENESS, ngram: int =
     counts the other documents at or above ``likeness``.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = saved(texts.mapInArrow(_signatures(ngram, *choose_bands(likeness, recall)),
-                                    "doc_id long, text_key long, word_key long, bands array<long>"), "signatures")
+    signed = saved(signatures(texts, ngram, likeness, recall), "signatures")
     distinct = saved(signed.groupBy("text_key", "word_key").agg(
-        F.min(F.struct("doc_id", "bands")).alias("least"), F.count("*").alias("copies")).select(
+        F.min(F.struct("doc_id", "bands", "sketch")).alias("least"), F.count("*").alias("copies")).select(
         "text_key", "word_key", "least.*", "copies"), "distinct-texts")
 
-    banded = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    buckets = saved(banded.groupBy("band", "key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-                    .where("n > 1"), "buckets")
-    ties = banded.join(buckets, ["band", "key"]).select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    cells = _cells(texts, components(ties)).join(distinct.select("doc_id", "copies"), "doc_id")
+    clusters = components(candidate_ties(distinct, likeness))
+    sizes = saved(clusters.groupBy("component").agg(F.count("*").alias("n")), "cluster-sizes")
+    members = clusters.join(sizes, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n")
+    cells = _dealt(members, CELL).drop("cluster").join(distinct.select("doc_id", "copies"), "doc_id")
     verified = saved(texts.join(cells, "doc_id").groupBy("cell", "low", "high").applyInPandas(
         _verify(ngram, likeness), "doc_id long, hub long, links long"), "links")
 

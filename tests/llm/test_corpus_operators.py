@@ -114,6 +114,21 @@ def test_near_copies_match_brute_force(docs, rows):
     assert near_copies.one_of_each(docs.union(docs)).count() == len({r.class_id for r in got.values()})
 
 
+def test_template_pages_are_not_verified_as_copies(spark):
+    # Made-up pages: a shared template of 150 words and 80 words of their own, likeness about 0.47.
+    template = " ".join(f"t{k}" for k in range(150))
+    pages = [(i, template + " " + " ".join(f"p{i}x{k}" for k in range(80))) for i in range(600)]
+    near = [(1000 + i, pages[i][1] + " end") for i in range(20)]
+    table = spark.createDataFrame(pages + near, "doc_id long, text string")
+    signed = near_copies.signatures(table, near_copies.NGRAM, near_copies.LIKENESS, near_copies.RECALL)
+    buckets = signed.select(F.posexplode("bands")).groupBy("pos", "col").count()
+    assert buckets.agg(F.max("count")).first()[0] > 20
+    ties = {(min(r), max(r)) for r in near_copies.candidate_ties(signed, near_copies.LIKENESS).collect()}
+    assert ties == {(i, 1000 + i) for i in range(20)}
+    got = near_copies.near_copy_classes(table).where("n_links > 0 or class_id <> doc_id").collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(k, i, 1) for i in range(20) for k in (i, 1000 + i)}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
