@@ -40,6 +40,7 @@ LEAST_LIFT = 8.0
 THRESHOLD = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
+_GAP = re.compile(r"[^\w ]+|[\d_]+")  # what stands between words, but for spaces
 
 
 def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,16 +77,15 @@ class Hits:
     def __init__(self, stems: list[tuple[str, int]], size: int):
         self.size, self.search = size, ahocorasick.Automaton()
         for stem, voter in stems:
-            for before in " \n":
-                at = self.search.get(before + stem, ())
-                self.search.add_word(before + stem, (*at, voter))
+            at = self.search.get(" " + stem, ())
+            self.search.add_word(" " + stem, (*at, voter))
         self.search.make_automaton()
 
     def count(self, texts: pd.Series) -> np.ndarray:
         out = np.zeros((len(texts), self.size + 1))
         for i, text in enumerate(texts):
             if text:
-                for _, voters in self.search.iter(" " + text.lower()):
+                for _, voters in self.search.iter(" " + _GAP.sub(" ", text.lower())):
                     for voter in voters:
                         out[i, voter] += 1
                 out[i, -1] = len(text)

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,12 @@ def test_template_pages_are_not_verified_as_copies(spark):
     assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(k, i, 1) for i in range(20) for k in (i, 1000 + i)}
 
 
+def test_insults_are_found_after_any_sign():
+    hits = toxicity.Hits([("idiot", 0), ("stup", 1)], 2)
+    texts = ['"Idiot!" (stupid)\tidiots', "half-idiot 7stupid x_idiot\nStupid", "superidiot astupid", "", None]
+    assert hits.count(pd.Series(texts))[:, :2].tolist() == [[2, 1], [2, 2], [0, 0], [0, 0], [0, 0]]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
