@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moneyvote.jobs.ingest import save_split_lines
 from moneyvote.plans import assignment, finance, reports, results
 from moneyvote.plans.pipeline import ElectionPipeline, Params
 from moneyvote.sources.files import (read_candidates, read_contributions, read_linkages, read_results,
                                      write_report_csv)
+from moneyvote.sources.lines import good_of_split
 from moneyvote.sources.storage import new_run_dir
+from moneyvote.sources.tables import Tables
 
 REPORT_NAMES = {"H": "house_report", "S": "senate_report", "P": "president_report"}
 
@@ -101,6 +104,25 @@ def election_reports_all_offices(spark: SparkSession, root: str) -> DataFrame:
     return reports.combined_reports(all_reports(spark, root))
 
 
+def take_in_batch(pipe: ElectionPipeline, lines: DataFrame, folder: str) -> DataFrame:
+    """Publish the reports anew with a batch of raw filing lines and list what changed.
+
+    Rejected lines and their reasons are saved in ``<folder>/lines/kind=quarantine``, the
+    new reports in ``<folder>/reports``. The stored contributions are summed once; the
+    new reports add only the sums of the batch.
+    """
+    good = good_of_split(save_split_lines(lines, folder))
+    before = pipe.with_saved_totals(f"{folder}/before").with_saved_money(f"{folder}/before")
+    after = before.with_batch(good)
+    write_all_reports(after, f"{folder}/reports")
+    return reports.changed_standings(before.top, after.top)
+
+
+def report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates whose money or lead changes with the newly received filing lines."""
+    return take_in_batch(_pipeline(spark, root), Tables(spark, root).bulk_lines, new_run_dir(spark, "report_changes"))
+
+
 def outcome_matrix_by_office(spark: SparkSession, root: str) -> DataFrame:
     """Winner by top-fundraiser counts for the three reports."""
     return reports.outcome_matrix_by_office(_pipeline(spark, root).combined())

@@ -37,6 +37,11 @@ def committee_totals(contributions: DataFrame) -> DataFrame:
             .agg(sum_money("transaction_amt").alias("amt")))
 
 
+def merged_totals(totals: DataFrame, added: DataFrame) -> DataFrame:
+    """Committee totals once the totals of further contributions are added."""
+    return totals.unionByName(added).groupBy(*COMMITTEE_KEY).agg(sum_money("amt").alias("amt"))
+
+
 def link_committees(current: DataFrame, links: DataFrame) -> DataFrame:
     """Attach each clean candidate row to its linked committees.
 

@@ -12,7 +12,7 @@ does not recompute the contribution scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,3 +154,17 @@ class ElectionPipeline:
         self.__dict__["current"] = self.save_stage("current_candidates", self.current, folder)
         self.__dict__["top"] = self.save_stage("top_fundraisers", self.top, folder)
         return self
+
+    def with_saved_totals(self, folder: str) -> ElectionPipeline:
+        """Save the committee totals, the only stage that reads the contributions."""
+        self.__dict__["committee_totals"] = self.save_stage("committee_totals", self.committee_totals, folder)
+        return self
+
+    def with_batch(self, rows: DataFrame) -> ElectionPipeline:
+        """The pipeline once the contribution ``rows`` are added; only these are summed anew."""
+        rows = rows.select(*self.contributions.columns)
+        later = replace(self, contributions=self.contributions.unionByName(rows))
+        later.__dict__["current"] = self.current
+        later.__dict__["committee_totals"] = finance.merged_totals(
+            self.committee_totals, finance.committee_totals(self._cycles(rows)))
+        return later

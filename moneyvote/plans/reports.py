@@ -145,25 +145,41 @@ def outcome_matrix_by_office(combined: DataFrame) -> DataFrame:
 
 def report_checksums(combined: DataFrame, offices=("H", "S", "P")) -> DataFrame:
     """Per-office row count, money sum, flag counts and outcome-matrix size."""
-    spark = combined.sparkSession
-    matrix = (combined.select("cand_office", "is_winner", "is_max").distinct()
-              .groupBy("cand_office").agg(F.count(F.lit(1)).alias("matrix_rows")))
-    sums = combined.groupBy("cand_office").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("amt").alias("sum_amt"),
-        F.count("is_winner").alias("n_is_winner"),
-        F.coalesce(F.sum("is_winner"), F.lit(0)).cast("bigint").alias("sum_is_winner"),
-        F.coalesce(F.sum("is_max"), F.lit(0)).cast("bigint").alias("sum_is_max"))
-    every = spark.createDataFrame([(o,) for o in offices], "cand_office string")
-    out = every.join(sums, "cand_office", "left").join(matrix, "cand_office", "left")
-    return out.select(
-        "cand_office",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.col("sum_amt").cast("bigint").alias("sum_amt"),
-        F.coalesce("n_is_winner", F.lit(0)).cast("bigint").alias("n_is_winner"),
-        F.coalesce("sum_is_winner", F.lit(0)).cast("bigint").alias("sum_is_winner"),
-        F.coalesce("sum_is_max", F.lit(0)).cast("bigint").alias("sum_is_max"),
-        F.coalesce("matrix_rows", F.lit(0)).cast("bigint").alias("matrix_rows"))
+    cells = combined.groupBy("cand_office", "is_winner", "is_max").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    every = combined.sparkSession.createDataFrame([(o,) for o in offices], "cand_office string")
+    return every.join(cells, "cand_office", "left").groupBy("cand_office").agg(
+        total(F.col("n")).alias("n_rows"),
+        F.sum("amt").cast("bigint").alias("sum_amt"),
+        total(F.when(F.col("is_winner").isNotNull(), F.col("n"))).alias("n_is_winner"),
+        total(F.col("is_winner") * F.col("n")).alias("sum_is_winner"),
+        total(F.col("is_max") * F.col("n")).alias("sum_is_max"),
+        F.count("n").alias("matrix_rows"))
+
+
+def _standings(top: DataFrame) -> DataFrame:
+    """Money and lead of every candidate in the reports; a candidate may have several rows."""
+    return (top.where(F.col("cand_office").isin("H", "S", "P")).groupBy("cand_office", *CANDIDATE_KEY)
+            .agg(F.any_value("amt").cast("bigint").alias("amt"), F.max("is_max").cast("int").alias("is_max")))
+
+
+def changed_standings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Candidates whose money or lead differs between two states of the top fundraisers.
+
+    New candidates are listed too, with NULL before. Added contributions never take a
+    candidate out of the reports, so ``after`` holds every candidate of ``before``.
+    """
+    old = _standings(before).select("cand_office", *CANDIDATE_KEY, F.col("amt").alias("amt_before"),
+                                    F.col("is_max").alias("is_max_before"), F.lit(True).alias("__known"))
+    both = _standings(after).join(old, ["cand_office", *CANDIDATE_KEY], "left")
+    same = F.col("amt").eqNullSafe(F.col("amt_before")) & F.col("is_max").eqNullSafe(F.col("is_max_before"))
+    return both.where(F.col("__known").isNull() | ~same).select(
+        "cand_office", *CANDIDATE_KEY, "amt_before", F.col("amt").alias("amt_after"),
+        "is_max_before", F.col("is_max").alias("is_max_after"))
 
 
 def top_fundraiser_win_rate(combined: DataFrame) -> DataFrame:

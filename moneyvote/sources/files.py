@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moneyvote.functions.values import canonical_names
 from moneyvote.sources import schemas
 
 # The cycle digits of a bulk file name; the file may sit inside a folder of part
@@ -73,12 +74,13 @@ def read_results(spark: SparkSession, path: str | Iterable[str], office: str | N
                  options: Mapping[str, str] | None = None) -> DataFrame:
     """A comma-delimited result file read by its header, every column as text.
 
+    Column names are lower-cased, since files differ in the case of their headers.
     Unknown columns pass through; leading and trailing blanks are kept. With
     ``office`` a constant ``cand_office`` column is added.
     """
     opts = {"header": "true", "sep": ","}
     opts.update(options or {})
-    df = spark.read.options(**opts).csv(_as_list(path))
+    df = canonical_names(spark.read.options(**opts).csv(_as_list(path)))
     return tag_office(df, office) if office else df
 
 

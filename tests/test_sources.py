@@ -146,3 +146,11 @@ def test_union_cycles_keeps_duplicates_and_office_tag(spark):
     assert tag_office(a, "H").columns == ["cmte_id", "amt", "cand_office"]
     with pytest.raises(ValueError):
         union_cycles([])
+
+
+def test_result_headers_in_any_case(spark, scratch):
+    with open(f"{scratch}/results.csv", "w") as f:
+        f.write("Year,STATE_PO,candidate\n2016,IA,Pat Doe\n")
+    got = read_results(spark, f"{scratch}/results.csv", office="H")
+    assert got.columns == ["year", "state_po", "candidate", "cand_office"]
+    assert tuple(got.first()) == ("2016", "IA", "Pat Doe", "H")
