@@ -6,6 +6,10 @@ version of every record in Structured Streaming's keyed state, which is checkpoi
 the source offsets. When a newer version arrives, it sends on two changes: the old amount
 taken back and the new one added. Older versions that arrive late change nothing.
 
+Records are spread by hash over a fixed number of groups, and each group keeps its records
+as one table. So versions are compared by the table, not one record at a time. A micro-batch
+rewrites the tables of the groups that it touches.
+
 The changes of a micro-batch are summed per committee and cycle and added to the snapshot
 of the batch before, so the table of totals never depends on the number of records. A
 replayed batch finds its snapshot and writes nothing.
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from io import BytesIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,7 +32,8 @@ from moneyvote.streaming.totals import committed_snapshot, previous_snapshot, sn
 # What makes a version newer, in this order; a missing filing number is the lowest.
 VERSION = ["file_num", "received_us", "line_id"]
 LOWEST = -(2**63)
-_STATE = "file_num long, received_us long, line_id long, cmte_id string, file_yr string, amount long"
+GROUPS = 1024  # a stream that has begun must keep its number
+_SUMS = ["n_records", "n_amounts", "amt"]
 _CHANGES = "cmte_id string, file_yr string, n_records long, n_amounts long, amt long"
 
 
@@ -36,21 +42,23 @@ def _record() -> Column:
     return F.coalesce(F.concat(F.lit("record "), "sub_id"), F.concat(F.lit("line "), "line_id"))
 
 
-def _replace(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember the newest version of one record and give the changes that it makes."""
-    old = state.get if state.exists else None
-    # Plain lists keep whole numbers whole beside missing ones.
-    rows = [row for batch in batches for row in zip(*(batch[c].tolist() for c in [*VERSION, "cmte_id", "file_yr", "amount"]))]
-    new = max(rows, key=lambda row: row[:3])
-    if old is not None and tuple(old[:3]) >= new[:3]:
+def _replace(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember the newest version of each record of a group and give the changes that this makes."""
+    versions = pd.concat(batches).drop(columns="group").assign(known=False)
+    old = versions[:0]
+    if state.exists:
+        old = pd.read_feather(BytesIO(state.get[0])).assign(known=True)
+        versions = pd.concat([versions, old])
+    # Of equal versions the known one stays, so a repeated line changes nothing.
+    newest = versions.sort_values([*VERSION, "known"]).drop_duplicates("record", keep="last")
+    added = newest[~newest["known"]]
+    if added.empty:
         return
-    state.update((*map(int, new[:3]), *new[3:5], None if new[5] == "" else int(new[5])))
-    changes = []
-    for sign, version in ((-1, old), (1, state.get)):
-        if version is not None:
-            amount = version[5]
-            changes.append((version[3], version[4], sign, 0 if amount is None else sign, 0 if amount is None else sign * amount))
-    yield pd.DataFrame(changes, columns=["cmte_id", "file_yr", "n_records", "n_amounts", "amt"])
+    table = BytesIO()
+    newest.drop(columns="known").reset_index(drop=True).to_feather(table)
+    state.update((table.getvalue(),))
+    removed = old[old["record"].isin(added["record"])]
+    yield pd.concat([added, removed.assign(**{c: -removed[c] for c in _SUMS})])[[*COMMITTEE_KEY, *_SUMS]]
 
 
 def corrections(versions: DataFrame) -> DataFrame:
@@ -59,16 +67,18 @@ def corrections(versions: DataFrame) -> DataFrame:
     ``versions`` has line_id, received_at, sub_id, file_num, cmte_id, file_yr and
     transaction_amt. The same version may come again, under any line.
     """
+    amount = F.col("transaction_amt").cast("long")
+    # Without nulls, whole numbers stay whole in pandas.
     prepared = versions.select(
         _record().alias("record"), F.coalesce(F.col("file_num").cast("long"), F.lit(LOWEST)).alias("file_num"),
-        F.unix_micros("received_at").alias("received_us"), "line_id", "cmte_id", "file_yr",
-        F.coalesce(F.col("transaction_amt").cast("long").cast("string"), F.lit("")).alias("amount"))
-    return prepared.groupBy("record").applyInPandasWithState(
-        _replace, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
+        F.unix_micros("received_at").alias("received_us"), "line_id", "cmte_id", "file_yr", F.lit(1).cast("long").alias("n_records"),
+        amount.isNotNull().cast("long").alias("n_amounts"), F.coalesce(amount, F.lit(0)).alias("amt"))
+    return prepared.withColumn("group", F.pmod(F.xxhash64("record"), F.lit(GROUPS))).groupBy("group").applyInPandasWithState(
+        _replace, _CHANGES, "newest binary", "update", GroupStateTimeout.NoTimeout)
 
 
 def _summed(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*COMMITTEE_KEY).agg(*(F.sum(c).alias(c) for c in ("n_records", "n_amounts", "amt")))
+    return changes.groupBy(*COMMITTEE_KEY).agg(*(F.sum(c).alias(c) for c in _SUMS))
 
 
 def run_corrected_totals(versions: DataFrame, out: str, checkpoint: str | None = None, available_now: bool = True):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from moneyvote.streaming import corrections
 from moneyvote.streaming.corrections import run_corrected_totals, totals_of
 from moneyvote.streaming.totals import latest_snapshot, read_stream
 from tests.conftest import rows_of
@@ -33,3 +34,20 @@ def test_older_versions_leave_no_trace(spark, scratch):
         stream = read_stream(spark, f"{scratch}/in", spark.createDataFrame([], SCHEMA).schema)
         run_corrected_totals(stream, f"{scratch}/out").awaitTermination()
         assert set(rows_of(totals_of(latest_snapshot(spark, f"{scratch}/out")))) == set(totals)
+
+
+def test_records_share_entries_of_the_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corrections, "GROUPS", 3, raising=False)
+    versions = [[_version(100 * k + r, k, r, (r * k) % 4, f"C{(r + k) % 5}", 10 * r + k) for r in range(100)] for k in range(3)]
+    newest, totals = {}, {}
+    for rows in versions:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = run_corrected_totals(read_stream(spark, f"{scratch}/in", spark.createDataFrame([], SCHEMA).schema), f"{scratch}/out")
+        stream.awaitTermination()
+        assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    for line, received, record, file_num, committee, _, amount in sum(versions, []):
+        newest[record] = max(newest.get(record, (-1,)), (file_num, received, line, committee, amount))
+    for *_, committee, amount in newest.values():
+        n, money = totals.get(committee, (0, 0))
+        totals[committee] = n + 1, money + amount
+    assert rows_of(totals_of(latest_snapshot(spark, f"{scratch}/out"))) == sorted((c, "2016", *t) for c, t in totals.items())
