@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from moneyvote.llm import phrases
@@ -76,5 +78,17 @@ def test_automata_share_states_and_keep_counts():
     assert list(CountAutomaton.build([]).phrases()) == []
 
 
+def test_a_task_needs_little_memory():
+    r = random.Random(5)
+    texts = [" ".join(f"w{r.randrange(10**5)}" for _ in range(400)) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    for _ in phrases._longer_keys(phrases._Frequent())(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
