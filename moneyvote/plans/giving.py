contribution_bursts: find the runs first, then gather names only for them

Symptom: contribution_bursts shuffled about seven times the size of the contributions it read.
Evidence: over 2,000,000 contributions (84 MB) it wrote and read 573 MB of shuffle data; every contribution was moved with name and employer four times, though most belong to no run.
Fix: runs come from session windows over committee, employer and day; contributions are joined to the days of runs with more than one record, and only what is left is freed of copies and summed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 944 -> 760 s, shuffle 5.87 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 3597 -> 3132 s, shuffle 34.97 -> 20.39 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 888 -> 699 s, shuffle 5.78 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -45,23 +45,25 @@ def contribution_bursts(contributions: DataFrame, gap_days: int = BURST_GAP_DAYS
                         no_employer: Sequence[str] = NO_EMPLOYER) -> DataFrame:
     """Runs of contributions from one employer's people to one committee, each within ``gap_days`` of the last.
 
-    Only runs with two contributors or more are listed. Copied records count once. Where a
-    run begins follows from the days with contributions alone, of which even the largest
-    employer has only as many as the calendar.
+    Only runs with two contributors or more are listed. Copied records count once. Runs
+    follow from the days with contributions alone, of which even the largest employer has
+    only as many as the calendar. Most contributions stand alone, so names and amounts are
+    gathered only for the days of runs with more than one record.
     """
     key = ["cmte_id", "employer"]
     given = contributions.where("transaction_amt > 0 and name is not null").select(
         "sub_id", "cmte_id", F.upper(F.trim("employer")).alias("employer"), contribution_date().alias("day"),
         F.struct(*_contributor()).alias("who"), "transaction_amt").where(
-        "day is not null and employer <> ''").where(~F.col("employer").isin(*no_employer)).distinct()
-    daily = given.groupBy(*key, "day", "who").agg(F.count("*").alias("n"), sum_money("transaction_amt").alias("amt"))
-
-    so_far = Window.partitionBy(*key).orderBy("day")
-    begins = F.coalesce(F.date_diff("day", F.lag("day").over(so_far)) > gap_days, F.lit(True))
-    days = daily.select(*key, "day").distinct().withColumn("begins", F.when(begins, F.col("day"))).select(
-        *key, "day", F.last("begins", ignorenulls=True).over(so_far).alias("first_day"))
-    people = daily.join(days, [*key, "day"]).groupBy(*key, "first_day", "who").agg(
-        F.max("day").alias("last_day"), F.sum("n").alias("n"), F.sum("amt").alias("amt"))
+        "day is not null and employer <> ''").where(~F.col("employer").isin(*no_employer))
+
+    # Half a day more than the gap, so that a contribution on its last day still belongs to the run.
+    run = F.session_window(F.col("day").cast("timestamp_ntz"), f"{24 * gap_days + 12} hours")
+    runs = given.groupBy(*key, run.alias("run")).agg(F.count("*").alias("n_records")).where("n_records > 1").select(
+        *key, F.to_date("run.start").alias("first_day"), F.date_sub(F.to_date("run.end"), gap_days).alias("last_day"))
+    days = runs.select(*key, "first_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    # Dealt out by record, copies are removed in equal shares, even if very many give on one day.
+    people = given.join(days, [*key, "day"]).repartition("sub_id").distinct().groupBy(*key, "first_day", "who").agg(
+        F.max("day").alias("last_day"), F.count("*").alias("n"), sum_money("transaction_amt").alias("amt"))
     return people.groupBy(*key, "first_day").agg(
         F.max("last_day").alias("last_day"), F.count("*").alias("n_contributors"),
         F.sum("n").alias("n_contributions"), F.sum("amt").alias("amt")).where("n_contributors > 1")

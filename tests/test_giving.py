@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from moneyvote.plans import giving
+from moneyvote.sources.tables import Tables
 from tests.conftest import rows_of
+from tests.test_plans import plan_of
 
 SCHEMA = ("sub_id long, cmte_id string, file_yr string, name string, zip_code string, employer string, "
           "transaction_dt string, transaction_amt int")
@@ -33,6 +35,27 @@ def test_bursts_end_after_a_gap(spark):
     assert len(rows_of(giving.contribution_bursts(table, gap_days=6))) == 0
 
 
+def test_bursts_of_odd_records(spark):
+    table = spark.createDataFrame([
+        (1, "C", "A", None, "03102016", 1), (2, "C", "A", "10001", "03172016", 2),  # two contributors, one without an address
+        (3, "D", "A", "10001", "03102016", 4), (3, "D", "A", "10001", "03102016", 4),  # a copy is no second contribution
+        (4, "E", "A", "10001", "03102016", 1), (4, "E", "B", "10001", "03102016", 1),  # one id, two records
+        (5, None, "A", "10001", "03102016", 1), (6, None, "B", "10001", "03102016", 1), (None, "F", "A", "1", "03102016", 1),
+        (None, "F", "B", "1", "03102016", 1), (7, "G", "A", "1", None, 1), (8, "G", "B", "1", "03102016", None)],
+        "sub_id long, cmte_id string, name string, zip_code string, transaction_dt string, transaction_amt int").selectExpr(
+        "*", "'ACME' as employer")
+    day = date(2016, 3, 10)
+    assert rows_of(giving.contribution_bursts(table)) == [
+        ("C", "ACME", day, date(2016, 3, 17), 2, 2, 3), ("E", "ACME", day, day, 2, 2, 2), ("F", "ACME", day, day, 2, 2, 2)]
+    assert rows_of(giving.contribution_bursts(table.limit(0))) == []
+
+
+def test_names_are_shuffled_once_until_lone_contributions_are_left_out(spark, data_dir):
+    plan = plan_of(giving.contribution_bursts(Tables(spark, f"{data_dir}/sf0.001").contributions))
+    before_join = plan.split("Join", 1)[1].split("FileScan")[0]
+    assert before_join.count("Exchange hashpartitioning") <= 1
+
+
 def test_entry_in_force(spark):
     links = spark.createDataFrame([("C", "2016", "X", "2018"), ("C", "2016", "new", "2018")],
                                   "cmte_id string, file_yr string, cand_id string, cand_election_yr string")
