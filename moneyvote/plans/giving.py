registry_at_contribution: shuffle the contributions once instead of twice

Symptom: registry_at_contribution shuffled its rows twice, the second time with the candidate's whole registry entry, only to remove copied records.
Evidence: over 2,000,000 contributions it wrote and read 86 MB of shuffle data: 39 MB to meet the links and 43 MB to remove copies from the result.
Fix: copies name the same committee and cycle, so they are removed where contributions meet the links, by the sort that the join needs anyway; a committee with over a thousandth of all contributions is dealt out to several tasks by record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 395 s, shuffle 1.07 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 605 -> 269 MB; at 6 GB of input CPU 1344 -> 1139 s, shuffle 6.24 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.99 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 906 -> 504 MB; with hot keys, at 1 GB of input CPU 403 -> 406 s, shuffle 1.08 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 605 -> 269 MB.

@@ -18,6 +18,7 @@ from moneyvote.plans.finance import CANDIDATE_KEY, COMMITTEE_KEY, contribution_d
 
 TOP_CONTRIBUTORS = 10
 BURST_GAP_DAYS = 7
+MOST_BUSY = 1000  # a committee with more than one in so many of all contributions is dealt out to several tasks
 # What filings say in place of an employer.
 NO_EMPLOYER = ("RETIRED", "SELF", "SELF-EMPLOYED", "SELF EMPLOYED", "NOT EMPLOYED", "NONE", "N/A",
                "INFORMATION REQUESTED", "HOMEMAKER")
@@ -83,16 +84,33 @@ def registry_periods(candidates: DataFrame) -> DataFrame:
     return entries.join(cycles, [*CANDIDATE_KEY, "since"]).unionByName(before, allowMissingColumns=True)
 
 
+def _busy_committees(contributions: DataFrame) -> DataFrame:
+    """Committees and cycles with an outsized share of all contributions, and the ``parts`` to deal them out to.
+
+    There are fewer than ``MOST_BUSY``, however many contributions there are, so every task can hold them all.
+    """
+    part_rows = contributions.agg(F.count("*") / MOST_BUSY).scalar()
+    return F.broadcast(contributions.groupBy(*COMMITTEE_KEY).count().select(
+        *COMMITTEE_KEY, F.ceil(F.col("count") / part_rows).alias("parts")).where("parts > 1"))
+
+
 def registry_at_contribution(contributions: DataFrame, links: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each linked contribution beside the registry entry its candidate had when it was given.
 
-    Entries are found for the links first, so contributions meet a table that doesn't grow
-    with them. A contribution without a date has no entry.
+    A contribution without a date has no entry. Copies of a record name the same committee
+    and cycle, so they meet where contributions meet the links and are removed there,
+    before candidates are added. A busy committee is dealt out to several parts by record,
+    and each part gets its links.
     """
-    linked = links.select(*COMMITTEE_KEY, *CANDIDATE_KEY).distinct().join(registry_periods(candidates), CANDIDATE_KEY, "left")
-    year = F.year("given_on")
-    given = contributions.select("sub_id", *COMMITTEE_KEY, contribution_date().alias("given_on"), "transaction_amt").withColumn(
-        "cycle", year + year % 2)
+    busy = _busy_committees(contributions)
+    linked = links.select(*COMMITTEE_KEY, *CANDIDATE_KEY).distinct().join(registry_periods(candidates), CANDIDATE_KEY, "left").join(
+        busy, COMMITTEE_KEY, "left").withColumn("part", F.explode(F.expr("sequence(1, coalesce(parts, 1))")))
+    given = contributions.select("sub_id", *COMMITTEE_KEY, contribution_date().alias("given_on"), "transaction_amt").join(
+        busy, COMMITTEE_KEY, "left").withColumn("part", F.expr("1 + pmod(xxhash64(sub_id), coalesce(parts, 1))")).drop("parts")
+    cycle = F.year("given_on") + F.year("given_on") % 2
     in_force = F.expr("""if(cycle is null, since is null, (since is null or since <= cycle) and (until is null or cycle < until))""")
-    return given.join(linked, COMMITTEE_KEY).where(in_force).select(
-        "sub_id", *CANDIDATE_KEY, "given_on", "transaction_amt", "registry_yr", *REGISTRY_ENTRY).distinct()
+    # The sort that finds copies serves the join too; distinct() would also hold the rows in a hash table.
+    copy = F.row_number().over(Window.partitionBy(*COMMITTEE_KEY, "part", "sub_id", "given_on", "transaction_amt").orderBy("sub_id"))
+    once = given.repartition(*COMMITTEE_KEY, "part").withColumn("copy", copy).where("copy = 1").withColumn("cycle", cycle)
+    return once.join(linked, [*COMMITTEE_KEY, "part"]).where(in_force).select(
+        "sub_id", *CANDIDATE_KEY, "given_on", "transaction_amt", "registry_yr", *REGISTRY_ENTRY)

@@ -70,3 +70,34 @@ def test_entry_in_force(spark):
                           (3, "2018", "late"), (4, None, None)}
     unknown = giving.registry_at_contribution(given, links, registry).where("cand_id = 'new'")
     assert unknown.count() == 5 and unknown.where("registry_yr is null").count() == 5
+
+
+def test_entries_of_copies_and_busy_committees(spark, monkeypatch):
+    columns = "sub_id long, cmte_id string, file_yr string, transaction_dt string, transaction_amt int"
+    given = spark.createDataFrame([(k, "C", "2016", "01012016", k) for k in range(20)] + [
+        (3, "C", "2016", "01012016", 3), (3, "C", "2016", "2016-01-01", 3), (30, "C", "2016", None, None), (30, "C", "2016", None, None),
+        (31, "C", "2018", "01012016", 1), (32, None, "2016", "01012016", 1), (33, "D", "2016", "01012016", 1), (34, "D", None, "01012016", 1)], columns)
+    links = spark.createDataFrame([("C", "2016", "X", "2016"), ("C", "2016", "X", "2016"), ("C", "2016", "Y", "2016"), ("D", "2016", None, "2016"),
+                                   (None, "2016", "X", "2016")], "cmte_id string, file_yr string, cand_id string, cand_election_yr string")
+    registry = spark.createDataFrame([("X", "2016", "2016", "x", None, "C", "TOWN")] * 2, "cand_id string, cand_election_yr string, "
+                                     "file_yr string, cand_name string, cand_pty_affiliation string, cand_status string, cand_city string")
+
+    expected = {(k, "X", "x") for k in range(20)} | {(k, "Y", None) for k in (*range(20), 30)} | {(30, "X", None), (33, None, None)}
+    for most_busy, parts in ((1, []), (10, [9]), (1000, [36, 36, 36, 36, 858])):
+        monkeypatch.setattr(giving, "MOST_BUSY", most_busy)
+        assert sorted(r.parts for r in giving._busy_committees(given).collect()) == parts
+        found = [tuple(r) for r in giving.registry_at_contribution(given, links, registry).select("sub_id", "cand_id", "cand_name").collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    assert giving.registry_at_contribution(given.limit(0), links, registry).count() == 0
+
+
+def test_contributions_are_shuffled_once_to_meet_their_entries(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many links
+    try:
+        plan = plan_of(giving.registry_at_contribution(t.contributions, t.committee_links, t.candidates))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    to_scan = plan.split("FileScan")[0]
+    assert "SortMergeJoin" in to_scan and to_scan.count("Exchange hashpartitioning") == 1
